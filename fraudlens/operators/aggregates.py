@@ -57,8 +57,8 @@ def overview(tx: DataFrame, flagged: DataFrame | None = None, label_col: str = "
     )
     if flagged is None:
         return out
-    anomalies = flagged.agg(F.count(F.when(F.col(label_col) == -1, True)).alias("detected_anomalies"))
-    return out.crossJoin(anomalies)  # both sides are single-row aggregates
+    detected = flagged.where(F.col(label_col) == -1).count()
+    return out.withColumn("detected_anomalies", F.lit(detected).cast("bigint"))
 
 
 def breakdown(tx: DataFrame, by: str, with_amount: bool = True, with_mean: bool = False) -> DataFrame:

@@ -149,7 +149,7 @@ def fit_logistic(train: DataFrame, scaler: StandardScaler, weight: Column, max_i
     n = train.count()
     scaled = train.withColumns({f"__s_{c}": scaler.column(c) for c in features}).withColumn("__w", weight)
     lr = LogisticRegression(featuresCol="features", labelCol=LABEL, weightCol="__w", maxIter=max_iter,
-                            regParam=1.0 / max(n, 1), elasticNetParam=0.0, standardization=False, tol=1e-8)
+                            regParam=1.0 / max(n, 1), elasticNetParam=0.0, standardization=False, tol=1e-6)
     return lr.fit(_assemble(scaled, [f"__s_{c}" for c in features]))
 
 

@@ -36,3 +36,12 @@ def sf0001(data_root):
 @pytest.fixture(scope="session")
 def odd_dir(data_root):
     return os.path.join(data_root, "odd")
+
+
+@pytest.fixture(scope="session")
+def fraud_bundle(spark, sf001, tmp_path_factory):
+    """Classifiers trained once on sf0.01 (a smaller forest keeps the suite quick)."""
+    from fraudlens.plans.fraud import train_fraud
+    out = str(tmp_path_factory.mktemp("fraud"))
+    settings = {"Random Forest": {"trees": 20, "max_depth": 8}}
+    return train_fraud(spark, sf001, out, settings=settings), out

@@ -25,7 +25,7 @@ from pyspark.sql.utils import AnalysisException
 from fraudlens.functions.features import with_transaction_features
 from fraudlens.operators.encoding import CategoryCodes, StandardScaler
 from fraudlens.operators.decision import prediction, risk_level
-from fraudlens.operators.metrics import confusion_counts, metrics_from_counts, roc_auc_value
+from fraudlens.operators.metrics import confusion_counts, roc_auc_value
 from fraudlens.operators.sampling import stratified_split
 from fraudlens.schema import FRAUD_FEATURES, KEY, LABEL, MODEL_NAMES
 
@@ -80,6 +80,24 @@ def _probability(df: DataFrame) -> DataFrame:
     return df.withColumn("fraud_probability", vector_to_array(F.col("probability"))[1])
 
 
+class _SavedModels(dict):
+    """Model name to fitted model, each read from storage on first use."""
+
+    def __init__(self, paths: dict[str, str]):
+        super().__init__({name: None for name in paths})
+        self._paths = paths
+
+    def __getitem__(self, name):
+        model = super().__getitem__(name)
+        if model is None:
+            model = _LOADERS[name].load(self._paths[name])
+            super().__setitem__(name, model)
+        return model
+
+    def items(self):
+        return [(name, self[name]) for name in self]
+
+
 class FraudModels:
     """The fitted bundle: models by name, codes, scaler and the comparison rows."""
 
@@ -130,7 +148,7 @@ class FraudModels:
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> "FraudModels":
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
-        models = {name: _LOADERS[name].load(f"{path}/{_DIRS[name]}") for name in meta["models"]}
+        models = _SavedModels({name: f"{path}/{_DIRS[name]}" for name in meta["models"]})
         return cls(models, CategoryCodes(meta["codes"]),
                    StandardScaler({k: tuple(v) for k, v in meta["scaler"].items()}),
                    meta["comparison"], meta["features"])
@@ -157,7 +175,7 @@ def fit_tree(train: DataFrame, weight: Column, max_depth: int = 12, seed: int =
              features: list[str] = FRAUD_FEATURES):
     """Class-balanced Gini decision tree; codes are numeric features."""
     dt = DecisionTreeClassifier(featuresCol="features", labelCol=LABEL, weightCol="__w", maxDepth=max_depth,
-                                impurity="gini", seed=seed, maxBins=32)
+                                impurity="gini", seed=seed, maxBins=32, cacheNodeIds=True, maxMemoryInMB=1024)
     return dt.fit(_assemble(train.withColumn("__w", weight), features))
 
 
@@ -166,7 +184,8 @@ def fit_forest(train: DataFrame, weight: Column, trees: int = 100, max_depth: in
     """Class-balanced random forest with bootstrap rows and 3 candidate features per split."""
     rf = RandomForestClassifier(featuresCol="features", labelCol=LABEL, weightCol="__w", numTrees=trees,
                                 maxDepth=max_depth, featureSubsetStrategy=features_per_split, bootstrap=True,
-                                seed=seed, impurity="gini", maxBins=32, subsamplingRate=1.0)
+                                seed=seed, impurity="gini", maxBins=32, subsamplingRate=1.0,
+                                cacheNodeIds=True, maxMemoryInMB=1024, checkpointInterval=10)
     return rf.fit(_assemble(train.withColumn("__w", weight), features))
 
 
@@ -178,17 +197,19 @@ def test_predictions(models: FraudModels, test: DataFrame, name: str) -> DataFra
 
 
 def prepare_training(labelled: DataFrame, staging: str, test_size: float = 0.2, seed: int = 42):
-    """Fit codes on labelled rows, split them, and write the feature matrix once.
+    """Fit codes on labelled rows, build the feature matrix once and split it.
 
-    Returns (codes, train, test); both splits are read back from the written
-    table, which cuts the lineage before the model fits.
+    The labelled rows and then the feature matrix are written under
+    ``staging`` and read back, so the deduplication runs once and the split's
+    small counting passes read the stored matrix.  Returns (codes, train, test).
     """
-    codes = CategoryCodes.fit(labelled)
-    matrix = stratified_split(fraud_feature_matrix(labelled, codes), test_size, seed)
     spark = labelled.sparkSession
-    matrix.write.mode("overwrite").parquet(staging)
-    stored = spark.read.parquet(staging)
-    return codes, stored.where(F.col("split") == "train"), stored.where(F.col("split") == "test")
+    labelled.write.mode("overwrite").parquet(f"{staging}/labelled")
+    rows = spark.read.parquet(f"{staging}/labelled")
+    codes = CategoryCodes.fit(rows)
+    fraud_feature_matrix(rows, codes).write.mode("overwrite").parquet(f"{staging}/features")
+    matrix = stratified_split(spark.read.parquet(f"{staging}/features"), test_size, seed)
+    return codes, matrix.where(F.col("split") == "train"), matrix.where(F.col("split") == "test")
 
 
 def train_models(train: DataFrame, codes: CategoryCodes, which: list[str] = MODEL_NAMES,
@@ -208,21 +229,27 @@ def train_models(train: DataFrame, codes: CategoryCodes, which: list[str] = MODE
 
 
 def evaluate(models: FraudModels, train: DataFrame, test: DataFrame) -> list[dict]:
-    """One comparison row per model; the highest unrounded F1 (earlier on ties) is best."""
+    """One comparison row per model; the highest unrounded F1 (earlier on ties) is best.
+
+    Each model scores the test rows once (cached); the four counts come from
+    one aggregate and the rates are exact integer arithmetic on them.
+    """
     train_rows, test_rows = train.count(), test.count()
     rows = []
     for name in models.models:
         preds = test_predictions(models, test, name).cache()
-        counts = confusion_counts(preds)
-        m = metrics_from_counts(counts).first().asDict()
-        c = counts.first().asDict()
-        tp, fp, fn = c["tp"], c["fp"], c["fn"]
-        f1_exact = (2 * tp) / (2 * tp + fp + fn) if tp else 0.0
-        auc = roc_auc_value(preds, "fraud_probability", LABEL)
-        preds.unpersist()
-        rows.append({"model": name, "tn": c["tn"], "fp": fp, "fn": fn, "tp": tp,
-                     "accuracy": m["accuracy"], "precision": m["precision"], "recall": m["recall"],
-                     "f1": m["f1"], "roc_auc": None if auc is None else _round4(auc), "_f1": f1_exact,
+        try:
+            c = confusion_counts(preds).first().asDict()
+            auc = roc_auc_value(preds, "fraud_probability", LABEL)
+        finally:
+            preds.unpersist()
+        tn, fp, fn, tp = c["tn"], c["fp"], c["fn"], c["tp"]
+        rows.append({"model": name, "tn": tn, "fp": fp, "fn": fn, "tp": tp,
+                     "accuracy": _exact_round(tp + tn, tn + fp + fn + tp),
+                     "precision": _exact_round(tp, tp + fp), "recall": _exact_round(tp, tp + fn),
+                     "f1": _exact_round(2 * tp, 2 * tp + fp + fn),
+                     "roc_auc": None if auc is None else _round4(auc),
+                     "_f1": (2 * tp) / (2 * tp + fp + fn) if tp else 0.0,
                      "train_rows": train_rows, "test_rows": test_rows})
     best = max(range(len(rows)), key=lambda i: (rows[i]["_f1"], -i)) if rows else None
     for i, r in enumerate(rows):
@@ -231,6 +258,14 @@ def evaluate(models: FraudModels, train: DataFrame, test: DataFrame) -> list[dic
     return rows
 
 
+def _exact_round(num: int, den: int, places: int = 4) -> float:
+    """``num / den`` rounded half away from zero; 0 for a zero denominator."""
+    if den == 0:
+        return 0.0
+    q = Decimal(num) / Decimal(den)
+    return float(q.quantize(Decimal(1).scaleb(-places), rounding=ROUND_HALF_UP))
+
+
 def _round4(x: float) -> float:
     return float(Decimal(repr(x)).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP))
 

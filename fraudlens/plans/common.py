@@ -30,9 +30,13 @@ def data_tag(data_dir: str) -> str:
     return f"{base}-{digest}"
 
 
+# Bumped whenever the saved layout of a model bundle changes.
+MODEL_LAYOUT = "v1"
+
+
 def model_home(spark: SparkSession, data_dir: str, kind: str) -> str:
     """Where the models of ``kind`` trained on ``data_dir`` are kept."""
-    return job_dir(spark, "models", data_tag(data_dir), kind)
+    return job_dir(spark, "models", MODEL_LAYOUT, data_tag(data_dir), kind)
 
 
 def output_home(spark: SparkSession, data_dir: str, job: str) -> str:

@@ -81,6 +81,11 @@ def train_fraud_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return clf.comparison_frame(spark, models.comparison)
 
 
+def model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved comparison of the fraud models (trained first if there is no bundle)."""
+    return clf.comparison_frame(spark, fraud_models(spark, data_dir).comparison)
+
+
 def _fit_one(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     out = fresh_dir(spark, name.lower().replace(" ", "_"))
     rows = labelled_transactions(spark, data_dir)

@@ -8,12 +8,12 @@ from fraudlens.session import build_session
 
 @pytest.fixture(scope="session")
 def spark():
-    scratch = tempfile.mkdtemp(prefix="fraudlens-tests-")
-    session = build_session("local[4]", "fraudlens-tests", shuffle_partitions=4, extra={
-        "spark.checkpoint.dir": scratch,
-        "spark.driver.memory": "4g",
-    })
-    session.sparkContext.setCheckpointDir(os.path.join(scratch, "rdd"))
+    session = build_session("local[4]", "fraudlens-tests", shuffle_partitions=4,
+                            extra={"spark.driver.memory": "4g"})
+    if not session.conf.get("spark.checkpoint.dir", None):
+        scratch = tempfile.mkdtemp(prefix="fraudlens-tests-")
+        session.conf.set("spark.checkpoint.dir", scratch)
+        session.sparkContext.setCheckpointDir(os.path.join(scratch, "rdd"))
     yield session
     session.stop()
 

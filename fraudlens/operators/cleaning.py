@@ -1,27 +1,21 @@
 """Deduplication of the transaction feed and data-quality counts.
 
-Deduplication is one aggregation keyed by ``transaction_id`` that keeps the
-smallest row: ``min`` over a struct of the other columns, each preceded by its
-null flag so that nulls sort last.  The aggregation is partial on the map side,
-so a hot key (the null id, or a repeated id) is reduced before the shuffle.
+Deduplication ranks the rows of each ``transaction_id`` by the other columns
+(nulls last) and keeps the first.  Spark plans ``row_number() = 1`` as a
+``WindowGroupLimit`` that already keeps one row per key on the map side, so a
+hot key (the null id, or a repeated id) is cut to one row per input partition
+before the shuffle.  It measured faster than a ``min`` over a struct of the
+columns, which plans as a sort aggregate.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fraudlens.schema import KEY
 
 
-def _ordering_struct(columns: list[str]):
-    parts = []
-    for c in columns:
-        parts.append(F.col(c).isNull().alias(f"{c}__null"))
-        parts.append(F.col(c).alias(c))
-    return F.struct(*parts)
-
-
 def deduplicate(df: DataFrame, key: str = KEY) -> DataFrame:
     """One row per ``key`` (null keys form one group).
 
@@ -30,8 +24,8 @@ def deduplicate(df: DataFrame, key: str = KEY) -> DataFrame:
     unchanged; running it twice changes nothing.
     """
     others = [c for c in df.columns if c != key]
-    survivor = df.groupBy(key).agg(F.min(_ordering_struct(others)).alias("__row"))
-    return survivor.select(F.col(key), *[F.col(f"__row.{c}").alias(c) for c in others])
+    order = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_last() for c in others])
+    return df.withColumn("__rank", F.row_number().over(order)).where(F.col("__rank") == 1).drop("__rank")
 
 
 def labelled(df: DataFrame, label: str = "is_fraud") -> DataFrame:

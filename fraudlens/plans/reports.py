@@ -8,21 +8,15 @@ state the same results in DuckDB SQL over the raw tables; the tests compare both
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from fraudlens.functions.features import with_transaction_features
 from fraudlens.operators import aggregates as agg
 from fraudlens.operators.cleaning import data_quality_counts as quality_counts
-from fraudlens.operators.cleaning import deduplicate
 from fraudlens.operators.explorer import suspicious_transactions as suspicious
 from fraudlens.plans.sql_parts import CLEAN_CTE, FRAUD_COUNT, money_mean, money_sum, rate
 from fraudlens.schema import TRANSACTION_COLUMNS
-from fraudlens.sources.tables import read_transactions
-
-
-def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deduplicated transaction table (one row per transaction_id)."""
-    return deduplicate(read_transactions(spark, data_dir))
+from fraudlens.plans.common import clean_transactions, output_home
+from fraudlens.sources.tables import read_transactions, write_parquet, write_report
 
 
 # -- summary ---------------------------------------------------------------
@@ -163,8 +157,21 @@ ORDER BY 1, 2
 
 
 def fraud_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The six fraud breakdowns in one (section, group_value) result."""
-    return agg.fraud_report(clean_transactions(spark, data_dir))
+    """The six fraud breakdowns in one (section, group_value) result.
+
+    The report and the suspicious-transaction list are written side by side
+    from one stored copy of the clean table; the returned report is read back.
+    """
+    out = output_home(spark, data_dir, "fraud_report")
+    write_parquet(clean_transactions(spark, data_dir), f"{out}/clean")
+    clean = spark.read.parquet(f"{out}/clean")
+    write_report(agg.fraud_report(clean), f"{out}/report")
+    write_report(suspicious(clean), f"{out}/suspicious_transactions")
+    return spark.read.schema(REPORT_SCHEMA).json(f"{out}/report")
+
+
+REPORT_SCHEMA = ("section string, group_value string, count bigint, total_amount double, avg_amount double, "
+                 "fraud_count bigint, fraud_rate double")
 
 
 def _report_section(name: str, expr: str, total: bool, mean: bool, with_rate: bool) -> str:

@@ -19,7 +19,7 @@ from fraudlens.schema import CATEGORY_COLUMNS
 NULL_CATEGORY = "None"
 # Codes are collected into a lookup map; beyond this many values per model the
 # fitted table is not a categorical vocabulary any more and fitting refuses it.
-MAX_CODES = 1_000_000
+MAX_CODES = 100_000
 
 
 def fit_category_codes(df: DataFrame, columns: list[str] = CATEGORY_COLUMNS) -> DataFrame:

@@ -49,22 +49,38 @@ def stratified_sample(clean: DataFrame, target: int = 500_000, seed: int = 42,
     return clean.where(keep)
 
 
-def _kth_key(df: DataFrame, k: int) -> tuple | None:
-    """The k-th smallest (1-based) ``__d`` sort key, located bucket by bucket."""
+def _kth_key(df: DataFrame, k: int, sort_limit: int = 1_000_000) -> tuple | None:
+    """The k-th smallest (1-based) sort key ``(__d, __knull, __k)`` of ``df``.
+
+    The 53-bit draws are narrowed level by level: a histogram of 2^16 buckets
+    over the current draw range (one partial aggregation, at most 65,536 rows
+    back) locates the bucket holding the k-th row, until the range holds at
+    most ``sort_limit`` rows; only those are sorted.
+    """
     if k <= 0:
         return None
-    shift = HASH_BITS - BUCKET_BITS
-    counts = (df.groupBy(F.shiftright(F.col("__d"), shift).alias("b"))
-              .agg(F.count(F.lit(1)).alias("n")).orderBy("b").collect())  # at most 2^16 rows
-    seen = 0
-    for row in counts:
-        if seen + row["n"] >= k:
-            inside = df.where(F.shiftright(F.col("__d"), shift) == row["b"])
-            last = (inside.orderBy("__d", "__knull", "__k").offset(k - seen - 1).limit(1)
+    lo, width_bits = 0, HASH_BITS
+    cur = df
+    while True:
+        n = cur.count()
+        if n <= sort_limit or width_bits <= BUCKET_BITS:
+            last = (cur.orderBy("__d", "__knull", "__k").offset(k - 1).limit(1)
                     .select("__d", "__knull", "__k").first())
-            return tuple(last)
-        seen += row["n"]
-    return None
+            return None if last is None else tuple(last)
+        shift = width_bits - BUCKET_BITS
+        bucket = F.shiftright(F.col("__d") - F.lit(lo), shift)
+        counts = cur.groupBy(bucket.alias("b")).agg(F.count(F.lit(1)).alias("n")).orderBy("b").collect()
+        seen = 0
+        for row in counts:
+            if seen + row["n"] >= k:
+                lo = lo + (row["b"] << shift)
+                width_bits = shift
+                k -= seen
+                cur = cur.where((F.col("__d") >= F.lit(lo)) & (F.col("__d") < F.lit(lo + (1 << shift))))
+                break
+            seen += row["n"]
+        else:
+            return None
 
 
 def stratified_split(labelled: DataFrame, test_size: float = 0.2, seed: int = 42,

@@ -76,3 +76,12 @@ def test_risk_bands_and_decision(spark):
     assert [r["risk_level"] for r in rows] == ["Low", "Medium", "Medium", "Medium", "High"]
     assert [r["prediction"] for r in rows] == ["Legitimate", "Legitimate", "Fraud", "Fraud", "Fraud"]
     assert [r["fraud_probability_pct"] for r in rows] == ["35.0%", "36.0%", "50.0%", "70.0%", "71.0%"]
+
+
+def test_exact_auc_with_many_small_buckets(spark):
+    rng = random.Random(9)
+    pairs = [(round(rng.random(), 3), 1 if rng.random() < 0.25 else 0) for _ in range(500)]
+    df = spark.createDataFrame(pairs, "fraud_probability double, is_fraud int")
+    from fraudlens.operators.metrics import roc_auc_parts
+    two_u, p, n = roc_auc_parts(df, rows_per_bucket=7)
+    assert abs(two_u / (2.0 * p * n) - _brute_auc(pairs)) < 1e-12

@@ -68,3 +68,12 @@ def test_sample_rows_counts_copies_separately(spark):
     assert out.count() == 20
     counts = {r["x"]: r["count"] for r in out.groupBy("x").count().collect()}
     assert counts.get(1, 0) <= 30 and counts.get(2, 0) <= 5
+
+
+def test_kth_key_narrowing_matches_sort(spark):
+    from fraudlens.operators.sampling import _kth_key, draw
+    df = spark.range(5000).select(F.col("id").cast("string").alias("k")).select(
+        draw(7, "t", F.col("k")).alias("__d"), F.lit(False).alias("__knull"), F.col("k").alias("__k"))
+    ordered = sorted(tuple(r) for r in df.collect())
+    for k in (1, 17, 2500, 5000):
+        assert _kth_key(df, k, sort_limit=50) == ordered[k - 1]

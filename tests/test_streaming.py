@@ -69,3 +69,19 @@ def test_request_stream_equals_batch(spark, tmp_path, fraud_bundle, sf001):
     assert got.select("request_id", "received_at").distinct().count() == got.count() - \
         (raw.count() - raw.select("request_id", "received_at").distinct().count())
     assert sorted(repr(tuple(r)) for r in got.collect()) == sorted(repr(tuple(r)) for r in want.collect())
+
+
+def test_transaction_stream_equals_batch(spark, tmp_path, fraud_bundle, odd_dir):
+    from fraudlens.operators.classification import score_table
+    from fraudlens.sources.tables import read_transactions
+    from fraudlens.streaming.transaction_stream import score_arrived
+    models, _ = fraud_bundle
+    rows = read_transactions(spark, odd_dir)
+    landing, out, cp = str(tmp_path / "tx"), str(tmp_path / "scored"), str(tmp_path / "cp")
+    rows.where(F.col("amount") < 1000).write.parquet(f"{landing}/a")
+    score_arrived(spark, models, f"{landing}/*", out, cp, "Decision Tree")
+    rows.where(~(F.col("amount") < 1000) | F.col("amount").isNull()).write.parquet(f"{landing}/b")
+    score_arrived(spark, models, f"{landing}/*", out, cp, "Decision Tree")
+    got = spark.read.parquet(out)
+    want = score_table(models, rows, "Decision Tree")
+    assert sorted(repr(tuple(r)) for r in got.collect()) == sorted(repr(tuple(r)) for r in want.collect())

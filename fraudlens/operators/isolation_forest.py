@@ -159,10 +159,16 @@ class IsolationForestModel:
             return False
 
 
-def anomaly_features(clean: DataFrame) -> DataFrame:
-    """The seven raw anomaly features of transaction rows, nulls as 0 (unscaled)."""
+def anomaly_features(clean: DataFrame, carry: list[str] | None = None, prefix: str = "row_") -> DataFrame:
+    """The seven raw anomaly features of transaction rows, nulls as 0 (unscaled).
+
+    ``carry`` lists row columns to keep alongside, renamed with ``prefix`` so
+    they never clash with the features (the key is always kept as it is).
+    """
     feats = with_transaction_features(clean)
-    return feats.select(KEY, *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c) for c in ANOMALY_FEATURES])
+    carried = [F.col(c).alias(prefix + c) for c in (carry or []) if c != KEY]
+    return feats.select(KEY, *carried, *[F.coalesce(F.col(c).cast("double"), F.lit(0.0)).alias(c)
+                                         for c in ANOMALY_FEATURES])
 
 
 def fit_forest(scaled: DataFrame, scaler: StandardScaler, trees: int = 100, max_samples: int = 256,
@@ -251,8 +257,15 @@ TOP_COLUMNS = ["transaction_id", "customer_id", "amount", "transaction_type", "p
                "transaction_date", "transaction_time"]
 
 
-def top_anomalies(flagged_rows: DataFrame, n: int = 50) -> DataFrame:
-    """The ``n`` lowest-scored flagged rows (ties by id), score rounded to 4 places."""
+def top_anomalies(flagged_rows: DataFrame, n: int = 50, prefix: str = "") -> DataFrame:
+    """The ``n`` lowest-scored flagged rows (ties by id), score rounded to 4 places.
+
+    Row columns are read as ``prefix + name`` (the key as it is).
+    """
     rows = (flagged_rows.where(F.col("anomaly_label") == -1)
             .orderBy(F.col("anomaly_score").asc(), F.col(KEY).asc_nulls_last()).limit(n))
-    return rows.select(*TOP_COLUMNS, F.round(F.col("anomaly_score"), 4).alias("anomaly_score"), "is_fraud")
+
+    def col(c):
+        return F.col(c if c == KEY else prefix + c).alias(c)
+    return rows.select(*[col(c) for c in TOP_COLUMNS], F.round(F.col("anomaly_score"), 4).alias("anomaly_score"),
+                       col("is_fraud"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from fraudlens.operators import aggregates as agg
 from fraudlens.operators import isolation_forest as iso
 from fraudlens.operators.encoding import StandardScaler
-from fraudlens.plans.common import clean_transactions, model_home, output_home
+from fraudlens.plans.common import clean_transactions, model_home, output_home, stored
 from fraudlens.plans.ingest import clean_export
 from fraudlens.schema import ANOMALY_FEATURES, KEY
 from fraudlens.session import fresh_dir
@@ -17,21 +17,27 @@ from fraudlens.sources.tables import write_parquet, write_report
 
 def anomaly_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The seven zero-filled features of every clean row, standardized over all clean rows."""
-    feats = iso.anomaly_features(clean_transactions(spark, data_dir))
+    feats = stored(iso.anomaly_features(clean_transactions(spark, data_dir)), "anomaly-features")
     scaler = StandardScaler.fit(feats, ANOMALY_FEATURES)
     return scaler.transform(feats, ANOMALY_FEATURES).select(KEY, *ANOMALY_FEATURES)
 
 
 def fit_anomalies(spark: SparkSession, clean: DataFrame, home: str, out: str, trees: int = 100,
                   max_samples: int = 256, seed: int = 42, contamination: float = 0.025):
-    """Fit the forest on ``clean`` rows, store raw scores and the offset; returns (model, flagged)."""
-    feats = iso.anomaly_features(clean)
+    """Fit the forest on ``clean`` rows, store raw scores and the offset; returns (model, flagged).
+
+    The investigator's columns ride along with the features, so the flagged
+    table already holds what the top-anomaly list shows and needs no join back.
+    """
+    carry = iso.TOP_COLUMNS + ["is_fraud"]
+    feats = iso.anomaly_features(clean, carry)
     write_parquet(feats, f"{out}/features")
     feats = spark.read.parquet(f"{out}/features")
     scaler = StandardScaler.fit(feats, ANOMALY_FEATURES)
     scaled = scaler.transform(feats, ANOMALY_FEATURES)
     model = iso.fit_forest(scaled, scaler, trees, max_samples, seed)
-    write_parquet(model.raw_scores(scaled, [KEY]), f"{out}/raw")
+    keep = [KEY] + ["row_" + c for c in carry if c != KEY]
+    write_parquet(model.raw_scores(scaled, keep), f"{out}/raw")
     raw = spark.read.parquet(f"{out}/raw")
     iso.set_offset(model, raw, contamination)
     model.save(spark, home)
@@ -48,8 +54,7 @@ def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     flagged = spark.read.parquet(f"{out}/scores")
     write_report(iso.anomaly_summary(flagged), f"{out}/summary")
     write_report(iso.score_histogram(flagged), f"{out}/histogram")
-    rows = clean.join(flagged, KEY)
-    write_report(iso.top_anomalies(rows), f"{out}/top_anomalies")
+    write_report(iso.top_anomalies(flagged, prefix="row_"), f"{out}/top_anomalies")
     return flagged.select(KEY, "anomaly_score", "anomaly_label")
 
 
@@ -77,6 +82,6 @@ def score_new_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 def overview_with_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dashboard headline figures plus the forest's count of anomalous clean rows."""
     model = anomaly_model(spark, data_dir)
-    clean = clean_transactions(spark, data_dir)
+    clean = stored(clean_transactions(spark, data_dir), "clean")
     flagged = score_with(model, clean)
     return agg.overview(clean, flagged.select(F.col("anomaly_label")))

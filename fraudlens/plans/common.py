@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.operators.cleaning import deduplicate, labelled
-from fraudlens.session import job_dir
+from fraudlens.session import fresh_dir, job_dir
 from fraudlens.sources.tables import read_transactions
 
 
@@ -42,3 +42,16 @@ def model_home(spark: SparkSession, data_dir: str, kind: str) -> str:
 def output_home(spark: SparkSession, data_dir: str, job: str) -> str:
     """Where a job writes its tables and reports for ``data_dir``."""
     return job_dir(spark, "outputs", data_tag(data_dir), job)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the work folder and return the stored table.
+
+    Jobs that pass over an input several times (counts, cut-offs, then the
+    result) read the stored copy instead of recomputing its lineage, such as
+    the deduplication shuffle; the written table also survives lost executors.
+    """
+    spark = df.sparkSession
+    path = fresh_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

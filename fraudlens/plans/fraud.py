@@ -18,7 +18,7 @@ from fraudlens.operators.decision import prediction, risk_level
 from fraudlens.operators.encoding import CategoryCodes, fit_category_codes
 from fraudlens.operators.sampling import stratified_sample as draw_sample
 from fraudlens.operators.sampling import stratified_split as split_rows
-from fraudlens.plans.common import clean_transactions, labelled_transactions, model_home
+from fraudlens.plans.common import clean_transactions, labelled_transactions, model_home, stored
 from fraudlens.schema import KEY, LABEL, MODEL_NAMES
 from fraudlens.session import fresh_dir
 from fraudlens.sources.requests import parse_requests
@@ -34,7 +34,7 @@ def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen ordered fraud features and the label of every labelled clean row."""
-    rows = labelled_transactions(spark, data_dir)
+    rows = stored(labelled_transactions(spark, data_dir), "labelled")
     return clf.fraud_feature_matrix(rows, CategoryCodes.fit(rows))
 
 
@@ -45,20 +45,25 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """80/20 train/test assignment of the labelled clean rows, class shares kept."""
-    return split_rows(labelled_transactions(spark, data_dir).select(KEY, LABEL)).select(KEY, LABEL, "split")
+    rows = stored(labelled_transactions(spark, data_dir).select(KEY, LABEL), "split-input")
+    return split_rows(rows).select(KEY, LABEL, "split")
 
 
 def stratified_sample(spark: SparkSession, data_dir: str, target: int = 500_000, seed: int = 42) -> DataFrame:
     """The reproducible training sample of about ``target`` labelled clean rows."""
-    return draw_sample(clean_transactions(spark, data_dir), target, seed)
+    return draw_sample(stored(clean_transactions(spark, data_dir), "clean"), target, seed)
 
 
 # -- training --------------------------------------------------------------
 
 def train_fraud(spark: SparkSession, data_dir: str, out: str, which: list[str] = MODEL_NAMES,
-                settings: dict | None = None) -> clf.FraudModels:
-    """Train and evaluate the classifiers, save the bundle and its comparison report at ``out``."""
-    rows = labelled_transactions(spark, data_dir)
+                settings: dict | None = None, clean: DataFrame | None = None) -> clf.FraudModels:
+    """Train and evaluate the classifiers, save the bundle and its comparison report at ``out``.
+
+    ``clean`` may pass an already deduplicated table; otherwise the feed of
+    ``data_dir`` is deduplicated.
+    """
+    rows = labelled_transactions(spark, data_dir) if clean is None else clean.where(F.col(LABEL).isin(0, 1))
     codes, train, test = clf.prepare_training(rows, f"{out}/matrix")
     models = clf.train_models(train, codes, which, settings)
     models.comparison = clf.evaluate(models, train, test)

@@ -100,7 +100,7 @@ class IsolationForestModel:
                 right.astype(np.int64), nodes["value"].to_numpy().astype(float))
 
     def raw_scores(self, scaled: DataFrame, keep: list[str]) -> DataFrame:
-        """Add ``raw`` (the sklearn-style score, lower is more anomalous) to scaled feature rows."""
+        """Add ``raw`` (the Isolation Forest score, lower is more anomalous) to scaled feature rows."""
         spark = scaled.sparkSession
         packed = spark.sparkContext.broadcast(self._packed())
         norm = float(average_path([self.sample_size])[0]) or 1.0

@@ -44,17 +44,23 @@ def fit_anomalies(spark: SparkSession, clean: DataFrame, home: str, out: str, tr
     return model, iso.flag(raw, model.offset)
 
 
+def publish_anomalies(spark: SparkSession, flagged: DataFrame, out: str) -> DataFrame:
+    """Write the scores and the anomaly report (summary, 10-bin histogram, top fifty); returns the stored scores."""
+    write_parquet(flagged, f"{out}/scores")
+    stored_scores = spark.read.parquet(f"{out}/scores")
+    write_report(iso.anomaly_summary(stored_scores), f"{out}/summary")
+    write_report(iso.score_histogram(stored_scores), f"{out}/histogram")
+    write_report(iso.top_anomalies(stored_scores, prefix="row_"), f"{out}/top_anomalies")
+    return stored_scores
+
+
 def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Isolation Forest over all clean rows: scores, flags and the anomaly report."""
     home = model_home(spark, data_dir, "anomaly")
     out = output_home(spark, data_dir, "detect_anomalies")
     clean = clean_transactions(spark, data_dir)
     _, flagged = fit_anomalies(spark, clean, home, fresh_dir(spark, "anomaly-fit"))
-    write_parquet(flagged, f"{out}/scores")
-    flagged = spark.read.parquet(f"{out}/scores")
-    write_report(iso.anomaly_summary(flagged), f"{out}/summary")
-    write_report(iso.score_histogram(flagged), f"{out}/histogram")
-    write_report(iso.top_anomalies(flagged, prefix="row_"), f"{out}/top_anomalies")
+    flagged = publish_anomalies(spark, flagged, out)
     return flagged.select(KEY, "anomaly_score", "anomaly_label")
 
 

@@ -13,7 +13,7 @@ from fraudlens.operators import aggregates as agg
 from fraudlens.operators.cleaning import deduplicate
 from fraudlens.operators.sampling import stratified_sample
 from fraudlens.plans import anomalies, fraud, segments
-from fraudlens.plans.common import clean_transactions, model_home, output_home
+from fraudlens.plans.common import clean_transactions, model_home, output_home, stored
 from fraudlens.plans.ingest import ingest_csv_export
 from fraudlens.schema import TRANSACTION_COLUMNS
 from fraudlens.session import fresh_dir
@@ -73,20 +73,17 @@ def train_all_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Returns one row per training with where its models and reports went.
     """
+    clean = stored(clean_transactions(spark, data_dir), "clean")  # deduplicated once for both trainings
     fraud_home = model_home(spark, data_dir, "fraud")
-    models = fraud.train_fraud(spark, data_dir, fraud_home)
+    models = fraud.train_fraud(spark, data_dir, fraud_home, clean=clean)
     seg_out = output_home(spark, data_dir, "customer_segmentation")
     assigned = segments.segment_profiles(spark, read_profiles(spark, data_dir),
                                          model_home(spark, data_dir, "segments"), seg_out)
     n_customers = assigned.count()
     anomaly_home = model_home(spark, data_dir, "anomaly")
     anomaly_out = output_home(spark, data_dir, "detect_anomalies")
-    clean = clean_transactions(spark, data_dir)
     _, flagged = anomalies.fit_anomalies(spark, clean, anomaly_home, fresh_dir(spark, "anomaly-fit"))
-    write_parquet(flagged, f"{anomaly_out}/scores")
-    flagged = spark.read.parquet(f"{anomaly_out}/scores")
-    summary = anomalies.iso.anomaly_summary(flagged)
-    write_report(summary, f"{anomaly_out}/summary")
+    flagged = anomalies.publish_anomalies(spark, flagged, anomaly_out)
     n_flagged = flagged.where(F.col("anomaly_label") == -1).count()
     rows = [
         ("fraud_classifiers", fraud_home, f"best model {models.best}"),

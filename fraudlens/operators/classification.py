@@ -76,10 +76,6 @@ def _assemble(df: DataFrame, columns: list[str], out: str = "features") -> DataF
     return VectorAssembler(inputCols=columns, outputCol=out, handleInvalid="keep").transform(df)
 
 
-def _probability(df: DataFrame) -> DataFrame:
-    return df.withColumn("fraud_probability", vector_to_array(F.col("probability"))[1])
-
-
 class _SavedModels(dict):
     """Model name to fitted model, each read from storage on first use."""
 
@@ -130,11 +126,19 @@ class FraudModels:
         return _assemble(df, cols)
 
     def score(self, features: DataFrame, name: str) -> DataFrame:
-        """Add ``fraud_probability`` and ``model_fraud`` (the model's own call) to feature rows."""
-        model = self.models[name]
-        scored = _probability(model.transform(self.prepare(features, name)))
-        drop = [c for c in scored.columns if c.startswith("__s_")] + ["features", "rawPrediction", "probability"]
-        return scored.withColumn("model_fraud", F.col("prediction") == 1.0).drop("prediction", *drop)
+        """Add ``fraud_probability`` and ``model_fraud`` (the model's own call) to feature rows.
+
+        Only the probability column is produced (the raw and prediction columns
+        are switched off, so trees are walked once per row); the model's call is
+        its arg-max, the fraud class only when strictly more probable.
+        """
+        model = self.models[name].copy()
+        model.setRawPredictionCol("").setPredictionCol("").setProbabilityCol("__prob")
+        scored = model.transform(self.prepare(features, name))
+        probs = vector_to_array(F.col("__prob"))
+        scored = scored.withColumns({"fraud_probability": probs[1], "model_fraud": probs[1] > probs[0]})
+        drop = [c for c in scored.columns if c.startswith("__s_")] + ["features", "__prob"]
+        return scored.drop(*drop)
 
     def save(self, spark: SparkSession, path: str) -> str:
         for name, model in self.models.items():

@@ -19,7 +19,8 @@ from fraudlens.operators.encoding import CategoryCodes, fit_category_codes
 from fraudlens.operators.sampling import stratified_sample as draw_sample
 from fraudlens.operators.sampling import stratified_split as split_rows
 from fraudlens.plans.common import clean_transactions, labelled_transactions, model_home, stored
-from fraudlens.schema import KEY, LABEL, MODEL_NAMES
+from fraudlens.plans.sql_parts import CLEAN_CTE
+from fraudlens.schema import CATEGORY_COLUMNS, KEY, LABEL, MODEL_NAMES
 from fraudlens.session import fresh_dir
 from fraudlens.sources.requests import parse_requests
 from fraudlens.sources.tables import read_table, read_transactions, write_report
@@ -32,6 +33,15 @@ def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return fit_category_codes(labelled_transactions(spark, data_dir)).select("column_name", "value", "code")
 
 
+ENCODE_CATEGORIES_SQL = f"""
+WITH {CLEAN_CTE},
+l AS (SELECT * FROM clean WHERE is_fraud IN (0, 1)),
+v AS (""" + "\nUNION\n".join(
+    f"SELECT DISTINCT '{c}' AS column_name, coalesce({c}, 'None') AS value FROM l" for c in CATEGORY_COLUMNS) + """)
+SELECT column_name, value, (row_number() OVER (PARTITION BY column_name ORDER BY value) - 1)::INT AS code FROM v
+"""
+
+
 def fraud_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fifteen ordered fraud features and the label of every labelled clean row."""
     rows = stored(labelled_transactions(spark, data_dir), "labelled")
@@ -43,6 +53,15 @@ def class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
     return clf.class_weights(labelled_transactions(spark, data_dir))
 
 
+CLASS_WEIGHTS_SQL = f"""
+WITH {CLEAN_CTE},
+c AS (SELECT is_fraud, count(*) AS rows FROM clean WHERE is_fraud IN (0, 1) GROUP BY is_fraud)
+SELECT is_fraud, rows::BIGINT AS rows,
+       (SELECT sum(rows) FROM c)::DOUBLE / ((SELECT count(*) FROM c) * rows)::DOUBLE AS weight
+FROM c ORDER BY is_fraud
+"""
+
+
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """80/20 train/test assignment of the labelled clean rows, class shares kept."""
     rows = stored(labelled_transactions(spark, data_dir).select(KEY, LABEL), "split-input")

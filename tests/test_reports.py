@@ -77,3 +77,10 @@ def test_approx_unique_merchants_within_bound(spark, odd_dir):
     assert approx.keys() == exact.keys()
     for k, v in exact.items():
         assert abs(approx[k] - v) <= max(0.05 * v, 1)
+
+
+def test_codes_weights_and_fill_match_sql(spark, odd_dir):
+    from fraudlens.plans import fraud, segments
+    assert_same(fraud.encode_categories(spark, odd_dir), odd_dir, fraud.ENCODE_CATEGORIES_SQL)
+    assert_same(fraud.class_weights(spark, odd_dir), odd_dir, fraud.CLASS_WEIGHTS_SQL)
+    assert_same(segments.fill_profile_features(spark, odd_dir), odd_dir, segments.FILL_PROFILE_FEATURES_SQL)

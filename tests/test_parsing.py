@@ -5,6 +5,8 @@ import os
 import re
 
 import duckdb
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from fraudlens.plans import fraud, ingest
 from fraudlens.schema import TRANSACTION_SCHEMA
@@ -169,3 +171,29 @@ def test_request_features_defaults(spark):
     assert (b["hour"], b["is_unusual_time"], b["zero_balance_after"]) == (2, 1, 1)
     c = feats[4]
     assert (c["hour"], c["day_of_week"], c["day_of_month"], c["zero_balance_after"]) == (12, 3, 1, 1)
+
+
+_FIELD = st.text(alphabet=st.sampled_from(list('ab ,"1.') + ["ಧ"]), max_size=6)
+
+
+def _quote(field):
+    if "," in field or '"' in field:
+        return '"' + field.replace('"', '""') + '"'
+    return field
+
+
+@settings(max_examples=25, deadline=None)
+@given(st.lists(st.lists(_FIELD, min_size=1, max_size=17), min_size=1, max_size=15))
+def test_written_fields_parse_back(spark, rows):
+    # made-up export lines for the test: every field quoted as a CSV writer would
+    lines = [("f.csv", 1, "header")] + [("f.csv", i + 2, ",".join(_quote(f) for f in row)) for i, row in enumerate(rows)]
+    df = spark.createDataFrame(lines, "source_file string, line_no int, line string")
+    got = {r["line_no"]: r for r in parse_lines(df).collect()}
+    for i, row in enumerate(rows):
+        line_no = i + 2
+        if lines[i + 1][2] == "":
+            assert line_no not in got
+            continue
+        for j, field in enumerate(TRANSACTION_SCHEMA.fields):
+            text = row[j] if j < len(row) else None
+            assert got[line_no][field.name] == _cell(text, field.dataType), (row, field.name)

@@ -11,7 +11,6 @@ without refitting.
 from __future__ import annotations
 
 import json
-from concurrent.futures import ThreadPoolExecutor
 from decimal import ROUND_HALF_UP, Decimal
 
 from pyspark.ml.classification import (DecisionTreeClassificationModel, DecisionTreeClassifier,
@@ -219,23 +218,22 @@ def prepare_training(labelled: DataFrame, staging: str, test_size: float = 0.2,
 
 def train_models(train: DataFrame, codes: CategoryCodes, which: list[str] = MODEL_NAMES,
                  settings: dict | None = None) -> FraudModels:
-    """Fit the requested models on the training split.
+    """Fit the requested models on the training split, one after another.
 
-    The fits are independent Spark jobs over the same stored split, so they
-    are submitted from separate threads and share the cluster.
+    Each fit already spreads over every core; running them side by side was
+    measured slower (they contend for the same executors).
     """
     settings = settings or {}
     scaler = StandardScaler.fit(train, FRAUD_FEATURES)
     weight = weight_column(class_weights(train))
-    fitters = {
-        LOGISTIC: lambda: fit_logistic(train, scaler, weight, **settings.get(LOGISTIC, {})),
-        TREE: lambda: fit_tree(train, weight, **settings.get(TREE, {})),
-        FOREST: lambda: fit_forest(train, weight, **settings.get(FOREST, {})),
-    }
-    names = [name for name in MODEL_NAMES if name in which]
-    with ThreadPoolExecutor(max_workers=max(1, len(names))) as pool:
-        fitted = dict(zip(names, pool.map(lambda name: fitters[name](), names)))
-    return FraudModels({name: fitted[name] for name in names}, codes, scaler)
+    models = {}
+    if LOGISTIC in which:
+        models[LOGISTIC] = fit_logistic(train, scaler, weight, **settings.get(LOGISTIC, {}))
+    if TREE in which:
+        models[TREE] = fit_tree(train, weight, **settings.get(TREE, {}))
+    if FOREST in which:
+        models[FOREST] = fit_forest(train, weight, **settings.get(FOREST, {}))
+    return FraudModels(models, codes, scaler)
 
 
 def evaluate(models: FraudModels, train: DataFrame, test: DataFrame) -> list[dict]:

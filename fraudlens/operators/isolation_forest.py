@@ -112,21 +112,17 @@ class IsolationForestModel:
             roots, feat, thr, left, right, value = packed.value
             for pdf in batches:
                 x = pdf[features].to_numpy(dtype=float)
-                total = np.zeros(len(pdf))
-                rows = np.arange(len(pdf))
-                for root in roots:
-                    node = np.full(len(pdf), root, dtype=np.int64)
-                    while True:
-                        f = feat[node]
-                        inner = f >= 0
-                        if not inner.any():
-                            break
-                        idx = rows[inner]
-                        n = node[inner]
-                        go_left = x[idx, f[inner]] < thr[n]
-                        node[inner] = np.where(go_left, left[n], right[n])
-                    total += value[node]
-                mean_path = total / len(roots)
+                rows = np.arange(len(pdf))[:, None]
+                # one column per tree; every level moves all rows of all trees at once
+                node = np.broadcast_to(roots[None, :], (len(pdf), len(roots))).copy()
+                while True:
+                    f = feat[node]
+                    inner = f >= 0
+                    if not inner.any():
+                        break
+                    go_left = x[rows, np.where(inner, f, 0)] < thr[node]
+                    node = np.where(inner, np.where(go_left, left[node], right[node]), node)
+                mean_path = value[node].mean(axis=1)
                 out = pdf[keep].copy()
                 out["raw"] = -np.power(2.0, -mean_path / norm)
                 yield out

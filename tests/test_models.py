@@ -149,3 +149,12 @@ def test_reloaded_bundle_scores_identically(spark, sf001, fraud_bundle):
         b = sorted(map(tuple, score_table(again, clean, name).collect()), key=repr)
         assert a == b
     assert again.resolve("random forest") == models.best
+
+
+def test_segment_report_names_every_cluster_once(spark, sf0001):
+    from fraudlens.plans.segments import segment_report
+    from fraudlens.sources.tables import read_profiles
+    rows = segment_report(spark, sf0001).collect()
+    assert sorted(r["segment"] for r in rows) == sorted([SEGMENT_VIP, SEGMENT_RISK, SEGMENT_BALANCE, SEGMENT_STANDARD])
+    assert sum(r["count"] for r in rows) == read_profiles(spark, sf0001).count()
+    assert all(r["total_customers"] == rows[0]["total_customers"] for r in rows)

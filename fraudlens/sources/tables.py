@@ -7,6 +7,7 @@ replaces an earlier output and a stopped run never leaves a committed half.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.utils import AnalysisException
 
 from fraudlens.schema import PROFILE_SCHEMA, TRANSACTION_SCHEMA
 
@@ -50,7 +51,7 @@ def read_profiles_any(spark: SparkSession, *paths: str) -> DataFrame:
                 df = spark.read.parquet(path)
             df.schema  # resolves the path now
             return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in PROFILE_SCHEMA.fields])
-        except Exception as exc:  # the next location is tried
+        except AnalysisException as exc:  # missing or unreadable: the next location is tried
             errors.append(f"{path}: {exc.__class__.__name__}")
     raise FileNotFoundError("no profile table found: " + "; ".join(errors))
 

@@ -89,6 +89,22 @@ def paginate(df: DataFrame, page: int = 1, per_page: int = 25, key: str = KEY,
     )
 
 
+def page_after(df: DataFrame, after_key: str | None, per_page: int = 25, key: str = KEY) -> DataFrame:
+    """The ``per_page`` rows that follow ``after_key`` in key order (keyset paging).
+
+    Unlike an offset page, the cost does not grow with the page number: the
+    key comparison is a plain filter that reaches the Parquet scan, and each
+    task keeps at most ``per_page`` rows.  ``None`` starts at the first row;
+    rows with a null key come last and are reached with ``paginate``.
+    """
+    if per_page < 1:
+        raise ValueError("per_page must be at least 1")
+    rows = df.where(F.col(key).isNotNull())
+    if after_key is not None:
+        rows = rows.where(F.col(key) > F.lit(after_key))
+    return rows.orderBy(F.col(key).asc()).limit(per_page)
+
+
 def explore(tx: DataFrame, page: int = 1, per_page: int = 25, **filters) -> DataFrame:
     """Filter, search and page clean transactions (all 15 columns and totals)."""
     return paginate(filter_transactions(tx.select(*TRANSACTION_COLUMNS), **filters), page, per_page)

@@ -57,3 +57,16 @@ def test_explore_and_suspicious(spark):
     sus = suspicious_transactions(df, 4).collect()
     assert [r["transaction_id"] for r in sus] == ["TXN1001", "TXN1003", "TXN1005", "TXN1007"]
     assert "status" in sus[0].asDict()
+
+
+def test_keyset_pages_tile_like_offset_pages(spark):
+    from fraudlens.operators.explorer import page_after
+    df = spark.createDataFrame(_rows(51), TRANSACTION_SCHEMA)
+    seen, after = [], None
+    while True:
+        page = [r["transaction_id"] for r in page_after(df, after, 25).collect()]
+        if not page:
+            break
+        seen += page
+        after = page[-1]
+    assert seen == [r["transaction_id"] for p in (1, 2, 3) for r in paginate(df, p, 25).collect()]

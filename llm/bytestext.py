@@ -129,3 +129,34 @@ def lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
     """An Arrow list column from its flat values and the length of each list."""
     ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
     return pa.ListArray.from_arrays(pa.array(ends), pa.array(values))
+
+
+def chunks(batches: Iterator[pa.RecordBatch], text: str = "text",
+           size: int = 16 << 20) -> Iterator[tuple[int, pa.RecordBatch]]:
+    """Cut the batches of a task into runs of whole rows with about ``size`` bytes
+    of text, each with a number of its own.  A stored table gives the same chunks
+    each time it is read in a session."""
+    from pyspark import TaskContext
+
+    number_of = (TaskContext.get().partitionId() if TaskContext.get() else 0) << 32
+    for batch in batches:
+        _, offsets = text_bytes(batch.column(text))
+        for first, last in slices(offsets, size):
+            yield number_of, batch.slice(first, last - first)
+            number_of += 1
+
+
+def buckets_of(spark) -> int:
+    """How many groups to deal hashed keys into: they follow the shuffle partitions."""
+    return 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def bucket(hashes: np.ndarray, n: int) -> np.ndarray:
+    """The bucket of each hash; buckets rise with the hashes."""
+    return ((hashes >> np.uint64(32)) * np.uint64(n) >> np.uint64(32)).astype(np.int32)
+
+
+def flat(column: pa.ChunkedArray) -> np.ndarray:
+    """All values of a list column, one list after the other."""
+    parts = [c.flatten().to_numpy(zero_copy_only=False) for c in column.chunks]
+    return np.concatenate(parts) if parts else np.zeros(0, np.int64)

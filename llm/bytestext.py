@@ -160,3 +160,15 @@ def flat(column: pa.ChunkedArray) -> np.ndarray:
     """All values of a list column, one list after the other."""
     parts = [c.flatten().to_numpy(zero_copy_only=False) for c in column.chunks]
     return np.concatenate(parts) if parts else np.zeros(0, np.int64)
+
+
+def pack_rows(rows: pa.RecordBatch) -> bytes:
+    """Whole rows as one compressed value, to meet what other tasks found out about them."""
+    sink = pa.BufferOutputStream()
+    with pa.ipc.new_stream(sink, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
+        out.write_batch(rows)
+    return sink.getvalue().to_pybytes()
+
+
+def unpack_rows(packed: bytes) -> pa.RecordBatch:
+    return pa.ipc.open_stream(packed).read_next_batch()

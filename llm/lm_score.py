@@ -90,13 +90,10 @@ def joined(rows: DataFrame, counts: DataFrame, use: Callable, schema: str, tunin
         for chunk, part in cut(batches):
             if tuning and chunk % 2 == 0:
                 continue
-            sink = pa.BufferOutputStream()
-            with pa.ipc.new_stream(sink, part.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as out:
-                out.write_batch(part)
-            yield pa.RecordBatch.from_pydict({"chunk": [chunk], "rows": [sink.getvalue().to_pybytes()]})
+            yield pa.RecordBatch.from_pydict({"chunk": [chunk], "rows": [bt.pack_rows(part)]})
 
     def meet(text: pa.Table, found: pa.Table) -> pa.Table:
-        part = pa.ipc.open_stream(text["rows"][0].as_py()).read_next_batch()
+        part = bt.unpack_rows(text["rows"][0].as_py())
         unigrams, bigrams, n = tokens_of(part.column("text"))
         known = {}
         for size, grams in enumerate((unigrams, bigrams), 1):

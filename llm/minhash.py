@@ -7,9 +7,9 @@ and 32 bands of four bins put similar documents into common buckets: a pair at t
 threshold of 0.8 shares none with a probability of about 5 in 100 million.
 
 Documents with equal sets are compared once.  Each bucket is a star: every member
-is compared with its most popular one, so pairs grow with the members.  Further
-rounds put members that are still apart in the middle.  Each pair is confirmed on
-the full sets.
+is compared with its most popular one, so pairs grow with the members.  Members that
+are still apart take the middle in further rounds, until a round finds no link.  Each
+pair is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -28,7 +28,6 @@ from llm.components import components
 
 BINS, BANDS = 128, 32
 SIMILARITY = 80  # per cent of the union that two linked sets share at least
-ROUNDS = 3
 
 _rng = np.random.default_rng(7)
 LOANS = _rng.integers(0, BINS, (4096, BINS))  # bins that an empty bin asks in turn
@@ -138,7 +137,7 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, similarity: int = SIMI
     sets = stored(full_sets(rows.join(popular, "id", "left_semi"), words), "near-sets")
 
     links, joined = None, members.withColumn("component", F.col("id"))
-    for _ in range(ROUNDS):
+    while True:
         pairs = stored(star_pairs(joined, similarity), "near-pairs")
         if pairs.isEmpty():
             break

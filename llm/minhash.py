@@ -15,6 +15,7 @@ pair is confirmed on the full sets.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from llm import bytestext as bt
 from llm.components import components
 
 BINS, BANDS = 128, 32
+CENTRES = 8
 SIMILARITY = 80  # per cent of the union that two linked sets share at least
 
 _rng = np.random.default_rng(7)
@@ -107,16 +109,18 @@ def confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
     return both.select("a", "b", "set_a", "set_b", common.alias("common")).where(100 * F.col("common") >= similarity * union).select("a", "b")
 
 
-def star_pairs(members: DataFrame, similarity: int) -> DataFrame:
-    """Pairs of each bucket's centre with the members that aren't linked to it yet.
+def star_pairs(members: DataFrame, similarity: int, turn: int) -> DataFrame:
+    """Pairs of each bucket's centres with the members that aren't linked to them yet.
 
-    The centre comes from the smallest part of the bucket that is linked already,
-    and is the member that shares most buckets with others."""
-    parts = members.groupBy("key", "component").agg(
-        F.count("*").alias("size"), F.max(F.struct("popularity", (-F.col("id")).alias("id"), "n")).alias("top"))
-    centres = stored(parts.groupBy("key").agg(F.min(F.struct("size", (-F.col("top.popularity")).alias("rare"), "component", "top")).alias("c"),
-                                              F.count("*").alias("parts")).where("parts > 1")
-                     .select("key", F.col("c.component").alias("own"), (-F.col("c.top.id")).alias("centre"), F.col("c.top.n").alias("size")), "near-centres")
+    The first centre is the member that shares most buckets with others.  In later
+    turns ``CENTRES`` others are drawn, from the smallest linked parts of the bucket."""
+    apart = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    drawn = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(CENTRES)) if turn else F.lit(0)
+    parts = (members.withColumn("draw", drawn).groupBy("key", "draw", "component")
+             .agg(F.count("*").alias("size"), F.max(F.struct("popularity", (-F.col("id")).alias("id"), "n")).alias("top")))
+    centres = parts.groupBy("key", "draw").agg(F.min(F.struct("size", (-F.col("top.popularity")).alias("rare"), "component", "top")).alias("c"))
+    centres = stored(centres.join(apart, "key", "left_semi").select(
+        "key", F.col("c.component").alias("own"), (-F.col("c.top.id")).alias("centre"), F.col("c.top.n").alias("size")), "near-centres")
     near = (100 * F.least("n", "size") >= similarity * F.greatest("n", "size")) & (F.col("component") != F.col("own"))
     return members.join(centres, "key").where(near).select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
 
@@ -137,13 +141,13 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, similarity: int = SIMI
     sets = stored(full_sets(rows.join(popular, "id", "left_semi"), words), "near-sets")
 
     links, joined = None, members.withColumn("component", F.col("id"))
-    while True:
-        pairs = stored(star_pairs(joined, similarity), "near-pairs")
+    for turn in count():
+        pairs = stored(star_pairs(joined, similarity, turn), "near-pairs")
         if pairs.isEmpty():
             break
         found = stored(confirmed(pairs, sets, similarity), "near-links")
         links = found if links is None else links.unionByName(found)
-        if found.isEmpty():
+        if turn and found.isEmpty():
             break
         linked = components(links)
         joined = stored(members.join(linked.withColumnRenamed("node", "id"), "id", "left")

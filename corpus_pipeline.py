@@ -1,2 +1,67 @@
-"""Corpus preparation, from raw documents to packed training sequences."""
-STAGES = []
+"""Corpus preparation, from raw documents to packed training sequences.
+
+Each stage takes (spark, docs, data_dir) and returns a DataFrame that is written
+and read again as the next one's documents.  All but the last keep the columns of
+``documents``.  Null and empty texts have no words and leave in the first stage.
+"""
+
+from __future__ import annotations
+
+import os
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from fraudlens.plans.common import stored
+from fraudlens.sources.tables import read_table
+from llm import minhash, packing, quality_rules, repeats
+
+
+def drop_poor_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents that pass all quality rules."""
+    return quality_rules.filter_quality(docs)
+
+
+def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """One document of each near-duplicate group, and one row of each repeated id.
+    Rows without an id can't be told apart and stay."""
+    linked = minhash.link_near_duplicates(docs)
+    gone = linked.where("doc_id != component_id").select("doc_id").distinct()
+    kept = docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    again = stored(linked.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"), "repeated-ids")
+    if again.isEmpty():
+        return kept
+    return (kept.join(again, "doc_id", "left_anti").select(docs.columns)
+            .unionByName(kept.join(again, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])))
+
+
+def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Documents without the passages that also occur elsewhere; characters that a cut
+    would split go with it."""
+    cut = repeats.remove_repeats(docs)
+    text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
+    new = {"text": F.when(F.col("n_removed") > 0, text).otherwise(F.col("doc.text"))}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.char_length(new["text"]).cast(docs.schema["n_chars"].dataType)
+    return cut.select(*[new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])
+
+
+def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """Pieces of all documents with their places in sequences of 2048 tokens."""
+    return packing.pack(docs, packing.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")))
+
+
+STAGES = [
+    ("quality rules", drop_poor_documents),
+    ("near duplicates", drop_near_duplicates),
+    ("repeated passages", cut_repeated_passages),
+    ("packing", pack_sequences),
+]
+
+
+def run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All stages over the documents of a folder, each one's result stored for the next."""
+    docs = read_table(spark, data_dir, "documents")
+    for name, stage in STAGES:
+        docs = stored(stage(spark, docs, data_dir), name.replace(" ", "-"))
+    return docs

@@ -3,8 +3,8 @@
 Suffix arrays find the repeats, in shards that hold equal passages together.  A
 window of 200 bytes belongs to its smallest 64-byte hash, so equal windows have
 the same one; neighbouring windows with the same smallest hash form a segment.
-Segments whose hash occurs once in the corpus can't hold a repeat.  Of the others
-each distinct one goes to the shard of its hash, twice if it occurs more often, and
+Segments whose hash occurs once in the corpus can't hold a repeat.  Each distinct one
+of the others goes once to the shard of its hash, with the number of its copies, and
 the shard's suffix array and common prefixes tell which of its windows repeat.
 
 A null or empty text has nothing to remove.  All columns of the documents stay
@@ -88,8 +88,8 @@ def in_order(group: pa.Table, *keys: str) -> pa.Table:
 
 
 def choose(group: pa.Table) -> pa.Table:
-    """How often each chunk sends each of its segments to the shard: the first chunk
-    sends a segment once, or twice if it occurs more often; lone ones stay."""
+    """Which chunk sends each segment to the shard, as 2 if it has copies, else 1;
+    0 for the other chunks and for segments that can't repeat."""
     group = in_order(group, "chunk")
     lead, own, n = (bt.flat(group[c]) for c in ("lead", "own", "n"))
     leads, _ = bt.number(lead)
@@ -103,19 +103,19 @@ def choose(group: pa.Table) -> pa.Table:
 
 
 def repeated_windows(found: list[bytes], copies: np.ndarray) -> list[np.ndarray]:
-    """Which windows of each segment occur elsewhere among the segments, by their suffix array."""
-    order = np.concatenate([np.arange(len(found)), np.flatnonzero(copies > 1)])
-    parts, starts, at = [], np.zeros(len(order), np.int64), 0
-    for k, i in enumerate(order.tolist()):
+    """Which windows of each segment occur elsewhere, by the suffix array of the segments.
+    A window does if an equal one stands beside it there, or if its segment has copies."""
+    parts, starts, at = [], np.zeros(len(found), np.int64), 0
+    for k, segment in enumerate(found):
         # Each segment ends with a mark and a number of its own, so no match runs past it.
         end = np.array([1, 2 + k % 256, 2 + k // 256 % 256, 2 + k // 65536], np.int16)
-        parts += [np.frombuffer(found[i], np.uint8).astype(np.int16) + 2, end]
-        starts[k], at = at, at + len(found[i]) + 4
+        parts += [np.frombuffer(segment, np.uint8).astype(np.int16) + 2, end]
+        starts[k], at = at, at + len(segment) + 4
     text = np.concatenate([*parts, [0]])
     before, common = common_prefixes(text, suffix_array(text))
     repeated = common >= LENGTH
     repeated[before[repeated]] = True
-    return [repeated[s:s + len(f) - LENGTH + 1] for s, f in zip(starts.tolist(), found)]
+    return [repeated[s:s + len(f) - LENGTH + 1] | (n > 1) for s, f, n in zip(starts.tolist(), found, copies.tolist())]
 
 
 def search(spots: pa.Table, sent: pa.Table) -> pa.Table:
@@ -126,7 +126,7 @@ def search(spots: pa.Table, sent: pa.Table) -> pa.Table:
         lead, own, copies = (bt.flat(sent[c]) for c in ("lead", "own", "copies"))
         found = [x for c in sent["found"].chunks for x in c.flatten().to_pylist()]
         order = np.argsort(lead, kind="stable")
-        sizes = np.cumsum([len(found[i]) * int(copies[i]) for i in order])
+        sizes = np.cumsum([len(found[i]) for i in order])
         part = np.append(0, sizes[:-1]) // SHARD_BYTES
         new_lead = np.diff(lead[order], prepend=lead[order][0] - 1) != 0
         part = part[np.maximum.accumulate(np.where(new_lead, np.arange(len(order)), 0))]
@@ -212,7 +212,9 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
     texts = "chunk long, rows binary"
     sent = (rows.select("text").mapInArrow(send, texts).groupBy("chunk").cogroup(chosen.groupBy("chunk"))
             .applyInArrow(ship, "bucket int, chunk long, lead array<long>, own array<long>, copies array<byte>, found array<binary>"))
-    found = (spots.drop("n").groupBy("bucket").cogroup(sent.groupBy("bucket"))
+    # Sorting suffixes takes long for few bytes, so its tasks aren't merged by their size.
+    found = (spots.drop("n").repartition(n_buckets // 2, "bucket").groupBy("bucket")
+             .cogroup(sent.repartition(n_buckets // 2, "bucket").groupBy("bucket"))
              .applyInArrow(search, "chunk long, bucket int, state array<byte>, partly array<binary>"))
     rest = rows.schema["rest"].dataType.simpleString()
     cut = (rows.mapInArrow(send, texts).groupBy("chunk").cogroup(found.groupBy("chunk"))

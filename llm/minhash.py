@@ -8,7 +8,7 @@ threshold of 0.8 shares none with a probability of about 5 in 100 million.
 
 Documents with equal sets are compared once.  Each bucket is a star: every member
 is compared with its most popular one, so pairs grow with the members.  Members that
-are still apart take the middle in further rounds, until a round finds no link.  Each
+are still apart take the middle in further turns, until a turn finds no link.  Each
 pair is confirmed on the full sets.
 """
 
@@ -28,7 +28,7 @@ from llm import bytestext as bt
 from llm.components import components
 
 BINS, BANDS = 128, 32
-CENTRES = 8
+LEAST_TURNS = 4
 SIMILARITY = 80  # per cent of the union that two linked sets share at least
 
 _rng = np.random.default_rng(7)
@@ -110,17 +110,17 @@ def confirmed(pairs: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
 
 
 def star_pairs(members: DataFrame, similarity: int, turn: int) -> DataFrame:
-    """Pairs of each bucket's centres with the members that aren't linked to them yet.
+    """Pairs of each bucket's centre with the members that aren't linked to it yet.
 
-    The first centre is the member that shares most buckets with others.  In later
-    turns ``CENTRES`` others are drawn, from the smallest linked parts of the bucket."""
+    The first centre is the member that shares most buckets with others.  Later ones
+    are drawn from the smallest linked part of each bucket; a pair has about 13
+    buckets in common, so it soon meets in one of them."""
     apart = members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    drawn = F.pmod(F.xxhash64("id", F.lit(turn)), F.lit(CENTRES)) if turn else F.lit(0)
-    parts = (members.withColumn("draw", drawn).groupBy("key", "draw", "component")
-             .agg(F.count("*").alias("size"), F.max(F.struct("popularity", (-F.col("id")).alias("id"), "n")).alias("top")))
-    centres = parts.groupBy("key", "draw").agg(F.min(F.struct("size", (-F.col("top.popularity")).alias("rare"), "component", "top")).alias("c"))
+    rank = F.xxhash64("id", "key", F.lit(turn)) if turn else -F.col("popularity")
+    parts = members.groupBy("key", "component").agg(F.count("*").alias("size"), F.min(F.struct(rank.alias("rank"), "id", "n")).alias("top"))
+    centres = parts.groupBy("key").agg(F.min(F.struct("size", "top", "component")).alias("c"))
     centres = stored(centres.join(apart, "key", "left_semi").select(
-        "key", F.col("c.component").alias("own"), (-F.col("c.top.id")).alias("centre"), F.col("c.top.n").alias("size")), "near-centres")
+        "key", F.col("c.component").alias("own"), F.col("c.top.id").alias("centre"), F.col("c.top.n").alias("size")), "near-centres")
     near = (100 * F.least("n", "size") >= similarity * F.greatest("n", "size")) & (F.col("component") != F.col("own"))
     return members.join(centres, "key").where(near).select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
 
@@ -146,9 +146,11 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, similarity: int = SIMI
         if pairs.isEmpty():
             break
         found = stored(confirmed(pairs, sets, similarity), "near-links")
+        if found.isEmpty():
+            if turn >= LEAST_TURNS:
+                break
+            continue
         links = found if links is None else links.unionByName(found)
-        if turn and found.isEmpty():
-            break
         linked = components(links)
         joined = stored(members.join(linked.withColumnRenamed("node", "id"), "id", "left")
                         .withColumn("component", F.coalesce("component", "id")), "near-joined")

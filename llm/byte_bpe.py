@@ -109,10 +109,11 @@ def encode(docs: DataFrame, ranks: bytes, id: str = "doc_id", text: str = "text"
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, part in bt.chunks(batches):
-            counts, which, _, _ = cut_pieces(part.column("text"))
+            counts, which, _, hashes = cut_pieces(part.column("text"))
             yield pa.RecordBatch.from_pydict({
                 "chunk": [chunk], "row_ids": bt.lists(part.column("id"), [len(part)]),
-                "n_pieces": bt.lists(counts, [len(counts)]), "pieces": [pack_numbers(which)]})
+                "n_pieces": bt.lists(counts, [len(counts)]), "pieces": [pack_numbers(which)],
+                "n_words": [len(hashes)], "buckets": [pack_numbers(bt.bucket(hashes, n_buckets))]})
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk, part in bt.chunks(batches):
@@ -120,37 +121,48 @@ def encode(docs: DataFrame, ranks: bytes, id: str = "doc_id", text: str = "text"
             of = bt.bucket(hashes, n_buckets)
             order = np.argsort(of, kind="stable")
             used, sizes = np.unique(of, return_counts=True)
+            runs = [[found[i] for i in run.tolist()] for run in np.split(order, np.cumsum(sizes)[:-1])] if len(used) else []
             yield pa.RecordBatch.from_pydict({
-                "bucket": pa.array(used, pa.int32()), "chunk": pa.array(np.full(len(used), chunk)),
-                "at": bt.lists(order.astype(np.int32), sizes),
-                "words": bt.lists(pa.array([found[i] for i in order], pa.binary()), sizes)})
+                "bucket": pa.array(used, pa.int32()), "chunk": pa.array(np.full(len(used), chunk)), "n": sizes,
+                "lengths": pa.array([pack_numbers(np.fromiter(map(len, run), np.int64)) for run in runs], pa.binary()),
+                "words": pa.array([pa.compress(b"".join(run), codec="zstd", asbytes=True) for run in runs], pa.binary())})
 
     def encode_words(group: pa.Table) -> pa.Table:
-        distinct = pa.chunked_array([c.flatten() for c in group["words"].chunks]).combine_chunks().dictionary_encode()
-        bpe = encoding(ranks)
-        ids = [bpe.encode_ordinary(w.decode("utf-8", "replace")) for w in distinct.dictionary.to_pylist()]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-        values = np.fromiter((i for one in ids for i in one), np.int32, int(lengths.sum()))
-        which = distinct.indices.to_numpy()
-        sizes = group["at"].combine_chunks().value_lengths().to_numpy()
-        of_row = np.add.reduceat(lengths[which], np.cumsum(sizes) - sizes)
-        return pa.table({
-            "chunk": group["chunk"], "at": group["at"], "n_ids": bt.lists(lengths[which].astype(np.int32), sizes),
-            "ids": bt.lists(values[bt.ranges((np.cumsum(lengths) - lengths)[which], lengths[which])], of_row)})
+        bpe, known, rows = encoding(ranks), {}, []
+        for row in group.to_pylist():
+            ends = np.append(0, np.cumsum(unpack_numbers(row["lengths"], row["n"])))
+            run = pa.decompress(row["words"], int(ends[-1]), codec="zstd", asbytes=True)
+            ids = []
+            for a, b in zip(ends.tolist(), ends[1:].tolist()):
+                word = run[a:b]
+                if word not in known:
+                    known[word] = bpe.encode_ordinary(word.decode("utf-8", "replace"))
+                ids.append(known[word])
+            lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+            rows.append({"chunk": row["chunk"], "bucket": row["bucket"], "n": row["n"], "lengths": pack_numbers(lengths),
+                         "ids": pack_numbers(np.fromiter((i for one in ids for i in one), np.int64, int(lengths.sum())))})
+        return pa.Table.from_pylist(rows, pa.schema([("chunk", pa.int64()), ("bucket", pa.int32()), ("n", pa.int64()),
+                                                     ("lengths", pa.binary()), ("ids", pa.binary())]))
 
     def put_back(where: pa.Table, found: pa.Table) -> pa.Table:
-        counts = bt.flat(where["n_pieces"])
-        which = unpack_numbers(where["pieces"][0].as_py(), int(counts.sum()))
-        at, n_ids, ids = bt.flat(found["at"]), bt.flat(found["n_ids"]), bt.flat(found["ids"])
+        counts, row = bt.flat(where["n_pieces"]), where.select(["pieces", "n_words", "buckets"]).to_pylist()[0]
+        which = unpack_numbers(row["pieces"], int(counts.sum()))
+        at = np.argsort(unpack_numbers(row["buckets"], row["n_words"]), kind="stable")
+        n_ids, ids = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for run in found.sort_by("bucket").to_pylist():
+            n_ids.append(unpack_numbers(run["lengths"], run["n"]))
+            ids.append(unpack_numbers(run["ids"], int(n_ids[-1].sum())))
+        n_ids, ids = np.concatenate(n_ids), np.concatenate(ids)
         starts, lengths = np.zeros((2, len(at)), np.int64)
         starts[at], lengths[at] = np.cumsum(n_ids) - n_ids, n_ids
         sizes = np.diff(np.append(0, np.cumsum(lengths[which]))[np.append(0, np.cumsum(counts))])
         return pa.table({id: where["row_ids"].combine_chunks().flatten(),
                          "ids": bt.lists(ids[bt.ranges(starts[which], lengths[which])].astype(np.int32), sizes)})
 
-    encoded = (rows.mapInArrow(words, "bucket int, chunk long, at array<int>, words array<binary>")
-               .groupBy("bucket").applyInArrow(encode_words, "chunk long, at array<int>, n_ids array<int>, ids array<int>"))
-    return (rows.mapInArrow(texts, "chunk long, row_ids array<long>, n_pieces array<long>, pieces binary")
+    encoded = (rows.mapInArrow(words, "bucket int, chunk long, n long, lengths binary, words binary")
+               .groupBy("bucket").applyInArrow(encode_words, "chunk long, bucket int, n long, lengths binary, ids binary"))
+    return (rows.mapInArrow(texts, "chunk long, row_ids array<long>, n_pieces array<long>, pieces binary, "
+                                   "n_words long, buckets binary")
             .groupBy("chunk").cogroup(encoded.groupBy("chunk"))
             .applyInArrow(put_back, ENCODED.format(id=id)))
 

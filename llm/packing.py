@@ -30,6 +30,7 @@ from llm.numbering import place
 WINDOW = 2048
 SLOT = 256
 END = 1  # id that closes each document
+KNOWN_WORDS = 500_000  # words whose ids a worker remembers, to save time only
 
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 SERVED = f"{PIECE}, source string, task int, slot long, at int, ids binary"
@@ -51,6 +52,23 @@ def tokenizer(vocabulary: str):
     return made
 
 
+@lru_cache(maxsize=1)
+def known_words(vocabulary: str) -> dict[int, bytes]:
+    """Ids of words that this worker has met, by the words' hashes."""
+    return {}
+
+
+def word_ids(words: list[str], hashes: list[int], vocabulary: str) -> list[bytes]:
+    """The ids of each word; those met before aren't encoded again."""
+    known = known_words(vocabulary)
+    if len(known) > KNOWN_WORDS:
+        known.clear()
+    new = [k for k, h in enumerate(hashes) if h not in known]
+    found = tokenizer(vocabulary).encode_batch([words[k] for k in new], add_special_tokens=False)
+    known.update((hashes[k], np.array(e.ids, np.uint32).tobytes()) for k, e in zip(new, found))
+    return [known[h] for h in hashes]
+
+
 def tokenize(column: pa.Array, vocabulary: str, end: int = END) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts, one after the other, and the number of ids of each.
 
@@ -61,9 +79,9 @@ def tokenize(column: pa.Array, vocabulary: str, end: int = END) -> tuple[np.ndar
     which, seen = bt.number(hashes)
     raw = data.tobytes()
     words = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[seen], ends[seen])]
-    ids = [e.ids for e in tokenizer(vocabulary).encode_batch(words, add_special_tokens=False)] + [[end]]
-    lengths = np.fromiter(map(len, ids), np.int64, len(ids))
-    values = np.fromiter((i for one in ids for i in one), np.uint32, int(lengths.sum()))
+    ids = word_ids(words, hashes[seen].tolist(), vocabulary) + [np.array([end], np.uint32).tobytes()]
+    lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+    values = np.frombuffer(b"".join(ids), np.uint32)
     which = np.insert(which, np.cumsum(counts), len(ids) - 1)
     sizes = np.diff(np.append(0, np.cumsum(lengths[which]))[np.append(0, np.cumsum(counts + 1))])
     return values[bt.ranges((np.cumsum(lengths) - lengths)[which], lengths[which])], sizes

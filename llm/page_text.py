@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -37,7 +38,7 @@ strike strong sub sup time tt u var wbr
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
 ENDS_PARAGRAPH = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "td", "th"}
 
-PATHS, WORDS, SHAPES = 192, 32, 4  # sizes of the parts of a block's vector
+PATHS, WORDS, SHAPES = 256, 32, 4  # sizes of the parts of a block's vector
 INPUTS, UNITS = PATHS + WORDS + SHAPES, 16
 
 
@@ -89,10 +90,8 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, float]]:
 
 @lru_cache(maxsize=100_000)
 def path_slots(path: tuple[str, ...]) -> np.ndarray:
-    """Hashed features of a tag path: its names, and the last one by itself."""
-    import zlib
-
-    return np.array([zlib.crc32(name.encode()) % PATHS for name in (*path, "last " + path[-1] if path else "none")])
+    """Hashed features of a tag path, two for each name, so that few names look alike."""
+    return np.array([zlib.crc32(f"{k}{name}".encode()) % PATHS for name in (path or ("",)) for k in (1, 2)])
 
 
 def vectors(found: list[tuple[tuple[str, ...], str, float]]) -> np.ndarray:
@@ -211,7 +210,7 @@ def made_up_page(rng: np.random.Generator) -> tuple[str, list[bool]]:
             labels.extend([False] * n)
             return element(own, "".join(element(rng.choice(["p", "div", "h3"]), words(2, 40) + ".") for _ in range(n)))
         labels.append(False)
-        return element(own, words(2, 25) + rng.choice(["", "."]))
+        return element(own, rng.choice(["", "&copy; "]) + words(1, 25) + rng.choice(["", "."]))
 
     def some(kinds: tuple[str, ...], share: float) -> str:
         return "".join(other(k) for k in kinds if rng.random() < share)
@@ -239,7 +238,7 @@ def made_up_page(rng: np.random.Generator) -> tuple[str, list[bool]]:
 
 
 @lru_cache(maxsize=1)
-def train_labeller(n_pages: int = 900, rounds: int = 8, seed: int = 5) -> list[np.ndarray]:
+def train_labeller(n_pages: int = 1000, rounds: int = 8, seed: int = 5) -> list[np.ndarray]:
     """Weights of both directions and the output, fitted by Adam on made-up pages."""
     rng = np.random.default_rng(seed)
     pages = [made_up_page(rng) for _ in range(n_pages)]

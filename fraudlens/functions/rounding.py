@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 
 MONEY = "decimal(20,2)"
 WIDE = "decimal(38,0)"
+NOT_MONEY = 1e17
 
 
 def money(col: Column | str) -> Column:
-    """A two-decimal money value as an exact decimal."""
+    """A two-decimal money value as an exact decimal; one of ``NOT_MONEY`` or more counts as missing."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.cast(MONEY)
+    return F.when(F.abs(c) < NOT_MONEY, c).cast(MONEY)
 
 
 def cents(col: Column | str) -> Column:

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fraudlens.functions.features import month as month_of
+from fraudlens.functions.features import hour, month as month_of
 from fraudlens.functions.rounding import cents, rounded_money_mean, rounded_rate, sum_money
 
 
@@ -99,6 +99,12 @@ def fraud_by_device(tx: DataFrame) -> DataFrame:
     return breakdown(tx, "device_type", with_amount=False)
 
 
+def fraud_by_hour(tx: DataFrame) -> DataFrame:
+    """Per hour of day: count, fraud count and rate; times that don't parse count as 12."""
+    rows = breakdown(tx.withColumn("hour", hour("transaction_time")), "hour", with_amount=False)
+    return rows.orderBy("hour")
+
+
 def _trend(tx: DataFrame, key, name: str, count_name: str = "total_transactions") -> DataFrame:
     agg = tx.groupBy(key.alias(name)).agg(
         F.count(F.lit(1)).alias(count_name),
@@ -202,27 +208,21 @@ def customer_profiles(tx: DataFrame) -> DataFrame:
     )
 
 
-def approx_unique_merchants(tx: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Per-customer distinct merchant estimate from HyperLogLog++ sketches.
+def approx_unique_merchants(tx: DataFrame, log_size: int = 12) -> DataFrame:
+    """Per-customer distinct merchant estimate from HyperLogLog sketches.
 
-    With ``rsd`` 0.01 the standard error is 1%, well inside a 5% bound; the
-    sketches merge map-side, so no (customer, merchant) pair is shuffled.
+    A sketch stays as small as its few merchants and is then exact; at
+    ``2 ** log_size`` registers the standard error is below 2%.  Sketches merge
+    map-side, so no (customer, merchant) pair is shuffled.
     """
     return tx.groupBy("customer_id").agg(
-        F.approx_count_distinct("merchant", rsd).alias("unique_merchants"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("merchant", log_size)).alias("unique_merchants"))
 
 
-def approx_distinct_customers(tx: DataFrame, rsd: float = 0.01, exact_below: int = 100) -> DataFrame:
-    """Distinct non-null customers, estimated with HyperLogLog++.
-
-    Small answers are made exact: when the estimate is under ``2 * exact_below``
-    an exact count over the (then tiny) set of distinct ids replaces it.
-    """
-    est = tx.agg(F.approx_count_distinct("customer_id", rsd).alias("customers"))
-    value = est.first()["customers"]
-    if value < 2 * exact_below:
-        return tx.agg(F.count_distinct("customer_id").alias("customers"))
-    return est
+def approx_distinct_customers(tx: DataFrame, log_size: int = 14) -> DataFrame:
+    """Distinct non-null customers, estimated with one HyperLogLog sketch (standard
+    error below 1%, exact for a few hundred)."""
+    return tx.agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", log_size)).alias("customers"))
 
 
 def class_distribution(df: DataFrame, label: str = "is_fraud") -> DataFrame:

@@ -1,7 +1,8 @@
 """Filtering, searching and paging clean transactions for the explorer view.
 
-Plain comparisons (customer id, label, amount bounds) reach the Parquet scan as
-pushed filters.  Lists order by ``transaction_id`` in code-point order with null
+A search filters the raw feed first, where plain comparisons (customer id, label,
+amount bounds) reach the Parquet scan, and deduplicates only the transactions
+that have a matching row.  Lists order by ``transaction_id`` in code-point order with null
 last; a page is a top-k (``TakeOrderedAndProject``) with an offset, so no full
 sort is needed.
 """
@@ -13,6 +14,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fraudlens.operators.cleaning import deduplicate
 from fraudlens.schema import KEY, TRANSACTION_COLUMNS
 
 SUSPICIOUS_COLUMNS = [
@@ -64,6 +66,18 @@ def filter_transactions(tx: DataFrame, customer_id: int | None = None, transacti
     return tx.where(cond)
 
 
+def matching_transactions(raw: DataFrame, **filters) -> DataFrame:
+    """Clean transactions that match the filters, from the feed with its repeats.
+
+    All rows of each id with a match are deduplicated, then filtered again, so a
+    dropped repeat never matches.
+    """
+    raw = raw.select(*TRANSACTION_COLUMNS)
+    hits = filter_transactions(raw, **filters).select(F.col(KEY).alias("__hit")).distinct()
+    rows = raw.join(hits, raw[KEY].eqNullSafe(hits["__hit"]), "left_semi")
+    return filter_transactions(deduplicate(rows), **filters)
+
+
 def paginate(df: DataFrame, page: int = 1, per_page: int = 25, key: str = KEY,
              money_columns: tuple[str, ...] = ("amount", "balance_before", "balance_after")) -> DataFrame:
     """One page of rows ordered by ``key`` with the paging totals on every row.

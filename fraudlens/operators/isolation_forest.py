@@ -28,7 +28,7 @@ from fraudlens.functions.features import with_transaction_features
 from fraudlens.functions.rounding import rounded_ratio
 from fraudlens.operators.encoding import StandardScaler
 from fraudlens.operators.quantile import exact_percentile
-from fraudlens.operators.sampling import draw
+from fraudlens.operators.sampling import draw, HASH_BITS
 from fraudlens.schema import ANOMALY_FEATURES, KEY
 
 EULER_GAMMA = 0.5772156649015329
@@ -174,7 +174,11 @@ def fit_forest(scaled: DataFrame, scaler: StandardScaler, trees: int = 100, max_
     n = scaled.count()
     s = max(1, min(max_samples, n))
     pool_size = min(n, trees * s)
-    pool = (scaled.withColumn("__u", draw(seed, "pool", F.col(key)))
+    drawn = scaled.withColumn("__u", draw(seed, "pool", F.col(key)))
+    # Only rows with a low draw can be among the smallest; the others leave before they are sorted.
+    below = int(min(1.0, (pool_size + 12 * math.sqrt(pool_size) + 10) / max(n, 1)) * 2 ** HASH_BITS)
+    low = drawn.where(F.col("__u") < below)
+    pool = ((low if low.count() >= pool_size else drawn)
             .orderBy("__u", F.col(key).asc_nulls_last()).limit(pool_size).select(*features).toPandas())
     data = pool.to_numpy(dtype=float)  # bounded by trees * max_samples rows
     shared = spark.sparkContext.broadcast(data)
@@ -216,7 +220,7 @@ def anomaly_summary(flagged: DataFrame, population: int | None = None) -> DataFr
     pop = F.col("rows") if population is None else F.lit(int(population)).cast("bigint")
     return counts.select(
         pop.cast("bigint").alias("total_transactions"),
-        F.coalesce(rounded_ratio(F.col("flagged") * pop, F.col("rows"), 0), F.lit(0.0)).cast("bigint")
+        F.coalesce(rounded_ratio(F.col("flagged").cast("decimal(19,0)") * pop.cast("decimal(19,0)"), F.col("rows"), 0), F.lit(0.0)).cast("bigint")
         .alias("total_anomalies"),
         rounded_ratio(F.col("flagged") * 100, F.col("rows"), 2).alias("anomaly_percentage"),
     )

@@ -21,21 +21,30 @@ ACCURACY = 100_000
 def kth_values(df: DataFrame, col: str, k: int, count: int = 2,
                accuracy: int = ACCURACY, sort_limit: int = SORT_LIMIT) -> list[float]:
     """Values at 0-based ascending ranks ``k .. k + count - 1`` of non-null ``col``."""
-    cur = df.select(F.col(col).alias("v")).where(F.col("v").isNotNull())
-    below = 0
-    while True:
-        n = cur.count()
-        if n <= sort_limit:
-            rows = cur.orderBy("v").offset(max(0, k - below)).limit(count).collect()
-            return [r["v"] for r in rows]
-        lo_rank = max(0, k - below) / n - 2.0 / accuracy
-        hi_rank = (k - below + count) / n + 2.0 / accuracy
-        lo, hi = cur.agg(F.percentile_approx("v", [max(0.0, lo_rank), min(1.0, hi_rank)], accuracy)
-                         .alias("q")).first()["q"]
-        if lo == hi:
-            return [lo] * count
-        below += cur.where(F.col("v") < lo).count()
-        cur = cur.where((F.col("v") >= lo) & (F.col("v") <= hi))
+    values = df.select(F.col(col).alias("v")).where(F.col("v").isNotNull())
+    n = values.count()
+    if n <= sort_limit:
+        return [r["v"] for r in values.orderBy("v").offset(max(0, k)).limit(count).collect()]
+    return [_value_at(values, n, rank, accuracy, sort_limit) for rank in range(max(0, k), min(n, k + count))]
+
+
+def _value_at(values: DataFrame, n: int, rank: int, accuracy: int, sort_limit: int) -> float:
+    """The value at one rank.  Rows equal to a bound are counted and left out of the
+    next band, so each step gets smaller however many values are equal."""
+    while n > sort_limit:
+        around = [min(1.0, max(0.0, rank / n + step / accuracy)) for step in (-2.0, 2.0)]
+        low, high = values.agg(F.percentile_approx("v", around, accuracy).alias("q")).first()["q"]
+        v = F.col("v")
+        bands = [v < low, v == low, (v > low) & (v < high), (v == high) & (v > low), v > high]
+        counts = values.agg(*[F.count_if(band) for band in bands]).first()
+        for band, size, bound in zip(bands, counts, (None, low, None, high, None)):
+            if rank < size:
+                break
+            rank -= size
+        if bound is not None:
+            return bound
+        values, n = values.where(band), size
+    return values.orderBy("v").offset(rank).limit(1).first()["v"]
 
 
 def exact_percentile(df: DataFrame, col: str, q: float) -> float | None:

@@ -19,6 +19,7 @@ from fraudlens.schema import KEY, LABEL
 
 HASH_BITS = 53
 BUCKET_BITS = 16
+COPY_BLOCK = 10_000  # copies of a row that are written out at once
 
 
 def draw(seed: int, purpose: str, *cols) -> Column:
@@ -127,17 +128,19 @@ def sample_rows(df: DataFrame, n: int, seed: int = 42) -> DataFrame:
     """Exactly ``min(n, rows)`` rows without replacement, each row a separate item.
 
     Identical rows are counted once with their multiplicity ``m``; each copy gets
-    its own draw (at most ``n`` per distinct row can matter), rows whose draw is
-    below a cut-off just above ``n / rows`` are kept, and the ``n`` smallest
-    draws win.  The result depends only on the seed and the rows.
+    its own draw, rows whose draw is below a cut-off just above ``n / rows`` are
+    kept, and the ``n`` smallest draws win.  Many copies are written out in blocks,
+    so that no row holds a long array.  The result depends only on the seed and the rows.
     """
     total = df.count()
     if n >= total:
         return df
     cols = df.columns
     grouped = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("__m"))
-    copies = grouped.select(*cols, F.explode(F.sequence(F.lit(0), F.least(F.col("__m"), F.lit(n)) - 1))
-                            .alias("__copy"))
+    last = F.col("__m") - 1
+    blocks = grouped.select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.floor(last / COPY_BLOCK))).alias("__block"))
+    start = F.col("__block") * COPY_BLOCK
+    copies = blocks.select(*cols, F.explode(F.sequence(start, F.least(start + COPY_BLOCK - 1, last))).alias("__copy"))
     keyed = copies.withColumn("__u", uniform(seed, "rows", *[F.col(c) for c in cols], F.col("__copy")))
     margin = 6.0
     while True:

@@ -5,14 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fraudlens.operators.cleaning import deduplicate
+from fraudlens.plans.common import stored
 from fraudlens.schema import TRANSACTION_COLUMNS
 from fraudlens.sources.csv_export import parse_lines
 from fraudlens.sources.tables import read_table
 
 
 def ingest_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed rows of every data line of the export files (bad cells null)."""
-    return parse_lines(read_table(spark, data_dir, "txn_csv_lines"))
+    """Typed rows of every data line of the export files (bad cells null), from the
+    Parquet table that they are written to."""
+    return stored(parse_lines(read_table(spark, data_dir, "txn_csv_lines")), "typed-export")
 
 
 def clean_export(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -111,6 +111,22 @@ FROM clean GROUP BY device_type ORDER BY count DESC, device_type
 """
 
 
+def fraud_by_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud figures per hour of day."""
+    return agg.fraud_by_hour(clean_transactions(spark, data_dir))
+
+
+FRAUD_BY_HOUR_SQL = f"""
+WITH {CLEAN_CTE},
+timed AS (
+  SELECT is_fraud, CASE WHEN regexp_full_match(transaction_time, '([01]?[0-9]|2[0-3]):[0-5]?[0-9]:[0-5]?[0-9]')
+                        THEN split_part(transaction_time, ':', 1)::INT ELSE 12 END AS hour FROM clean)
+SELECT hour, count(*)::BIGINT AS count, {FRAUD_COUNT}::BIGINT AS fraud_count,
+       {rate(FRAUD_COUNT, 'count(*)')} AS fraud_rate
+FROM timed GROUP BY hour ORDER BY hour
+"""
+
+
 # -- trends ----------------------------------------------------------------
 
 def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ JSON null as null, take numbers as they are and accept strings holding a plain
 decimal number; anything else marks the request 'invalid number'.  Text keys
 default to the service's values when absent, keep strings exactly and turn
 other JSON values into their JSON text.  Parsing uses Spark's VARIANT type to
-tell JSON types apart; an object with a repeated key (which VARIANT refuses)
-falls back to a struct parse, where the last value wins.
+tell JSON types apart; of a repeated key the last value wins.  The parser ignores
+what follows a complete object, so a body must also parse as a part of an array
+and of another object.
 """
 
 from __future__ import annotations
@@ -64,6 +65,7 @@ def _text(v: Column, fallback: Column, present: Column, key: str, default: str)
     kind = F.schema_of_variant(item)
     from_variant_value = (F.when(kind == "VOID", F.lit(None).cast("string"))
                           .when(kind == "STRING", F.try_variant_get(v, f"$.{key}", "string"))
+                          .when(kind.startswith("OBJECT") | kind.startswith("ARRAY"), fallback)
                           .otherwise(F.to_json(item)))
     return (F.when(~present, F.lit(default))
             .when(v.isNotNull(), from_variant_value)
@@ -73,7 +75,10 @@ def _text(v: Column, fallback: Column, present: Column, key: str, default: str)
 def parse_requests(requests: DataFrame, body: str = "body", model: str = "model",
                    keep: tuple[str, ...] = ("request_id", "received_at")) -> DataFrame:
     """Typed request fields with the service defaults and an ``error`` column."""
-    keys = F.json_object_keys(F.col(body))
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    strict = (F.try_parse_json(F.concat(F.lit("["), F.col(body), F.lit("]"))).isNotNull()
+              & F.try_parse_json(F.concat(F.lit('{"b":'), F.col(body), F.lit("}"))).isNotNull())
+    keys = F.when(strict, F.json_object_keys(F.col(body)))
     v = F.try_parse_json(F.col(body))
     struct_schema = ", ".join(f"{k} string" for k in NUMERIC_KEYS + list(TEXT_KEYS))
     loose = F.from_json(F.col(body), struct_schema)

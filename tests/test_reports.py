@@ -7,7 +7,7 @@ from tests.oracle import assert_same
 
 REPORTS = [
     "summary_stats", "dashboard_overview", "fraud_by_type", "fraud_by_payment_method", "fraud_by_location",
-    "fraud_by_device", "monthly_trend", "daily_trend", "fraud_trends", "fraud_report", "customer_profiles",
+    "fraud_by_device", "fraud_by_hour", "monthly_trend", "daily_trend", "fraud_trends", "fraud_report", "customer_profiles",
     "class_distribution", "suspicious_transactions", "data_quality_counts", "transaction_features",
 ]
 
@@ -27,6 +27,11 @@ def test_explorer_first_page_matches_sql(spark, odd_dir):
                 ordered=True)
 
 
+def test_search_matches_sql(spark, sf001, odd_dir):
+    for folder in (sf001, odd_dir):
+        assert_same(explore.search_transactions(spark, folder), folder, explore.SEARCH_TRANSACTIONS_SQL, ordered=True)
+
+
 def test_breakdown_counts_sum_to_clean_rows(spark, odd_dir):
     total = reports.summary_stats(spark, odd_dir).first()["total_transactions"]
     for name in ["fraud_by_type", "fraud_by_payment_method", "fraud_by_location", "fraud_by_device"]:

@@ -30,7 +30,7 @@ from llm.numbering import place
 WINDOW = 2048
 SLOT = 256
 END = 1  # id that closes each document
-KNOWN_WORDS = 500_000  # words whose ids a worker remembers, to save time only
+KNOWN_WORDS = 300_000  # words whose ids a worker remembers, to save time only
 
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 SERVED = f"{PIECE}, source string, task int, slot long, at int, ids binary"
@@ -64,8 +64,10 @@ def word_ids(words: list[str], hashes: list[int], vocabulary: str) -> list[bytes
     if len(known) > KNOWN_WORDS:
         known.clear()
     new = [k for k, h in enumerate(hashes) if h not in known]
-    found = tokenizer(vocabulary).encode_batch([words[k] for k in new], add_special_tokens=False)
-    known.update((hashes[k], np.array(e.ids, np.uint32).tobytes()) for k, e in zip(new, found))
+    for first in range(0, len(new), 10_000):  # the library's results are large
+        part = new[first:first + 10_000]
+        found = tokenizer(vocabulary).encode_batch([words[k] for k in part], add_special_tokens=False)
+        known.update((hashes[k], np.array(e.ids, np.uint32).tobytes()) for k, e in zip(part, found))
     return [known[h] for h in hashes]
 
 
@@ -105,7 +107,7 @@ def serve(docs: DataFrame, vocabulary: str) -> DataFrame:
             columns = zip(*rows) if rows else [[]] * len(fields)
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], fields)
 
-        for chunk, part in bt.chunks(batches):
+        for chunk, part in bt.chunks(batches, size=bt.SLICE_BYTES):
             task, done = chunk >> 32, []
             ids, sizes = tokenize(part.column("text"), vocabulary)
             ends = np.cumsum(sizes)

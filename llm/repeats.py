@@ -28,7 +28,7 @@ from llm.suffix_array import common_prefixes, suffix_array
 LENGTH = 200  # bytes of a passage that counts as repeated
 GRAM = 64     # bytes of the hashes that lead equal passages together
 NOTHING, ALL, SOME = 0, 1, 2  # repeated windows of a segment
-SHARD_BYTES = 4 << 20  # sorted at once; segments of one hash stay together
+SHARD_BYTES = 2 << 20  # sorted at once; segments of one hash stay together
 
 
 def smallest(hashes: np.ndarray, width: int) -> np.ndarray:

@@ -143,7 +143,8 @@ class FraudModels:
     def save(self, spark: SparkSession, path: str) -> str:
         for name, model in self.models.items():
             model.write().overwrite().save(f"{path}/{_DIRS[name]}")
-        meta = {"codes": self.codes.codes, "scaler": self.scaler.stats, "features": self.features,
+        self.codes.save(f"{path}/codes")
+        meta = {"categories": self.codes.columns, "scaler": self.scaler.stats, "features": self.features,
                 "comparison": self.comparison, "models": list(self.models)}
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1) \
             .write.mode("overwrite").text(f"{path}/meta")
@@ -153,7 +154,7 @@ class FraudModels:
     def load(cls, spark: SparkSession, path: str) -> "FraudModels":
         meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
         models = _SavedModels({name: f"{path}/{_DIRS[name]}" for name in meta["models"]})
-        return cls(models, CategoryCodes(meta["codes"]),
+        return cls(models, CategoryCodes.load(spark, f"{path}/codes", meta["categories"]),
                    StandardScaler({k: tuple(v) for k, v in meta["scaler"].items()}),
                    meta["comparison"], meta["features"])
 

@@ -2,24 +2,22 @@
 
 Codes number the distinct values of a column in code-point order from 0; a null
 is looked up as the text 'None', and values never seen get 0.  The fitted codes
-are a small table (one row per distinct category value); applying them is a
-map lookup inside the projection, so no join or shuffle is needed.  Scaling is
-a z-score with the population deviation, a constant feature becoming 0.
+are a stored table with one row per distinct value, joined to the rows they
+encode: Spark broadcasts a small table and shuffles for a large one, so free-text
+columns with any number of values can be encoded.  Scaling is a z-score with the population deviation, a constant feature becoming 0.
 """
 
 from __future__ import annotations
 
 import json
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fraudlens.schema import CATEGORY_COLUMNS
+from fraudlens.session import fresh_dir
 
 NULL_CATEGORY = "None"
-# Codes are collected into a lookup map; beyond this many values per model the
-# fitted table is not a categorical vocabulary any more and fitting refuses it.
-MAX_CODES = 100_000
 
 
 def fit_category_codes(df: DataFrame, columns: list[str] = CATEGORY_COLUMNS) -> DataFrame:
@@ -33,47 +31,34 @@ def fit_category_codes(df: DataFrame, columns: list[str] = CATEGORY_COLUMNS) ->
 
 
 class CategoryCodes:
-    """Fitted codes, held as a bounded dictionary and applied as map lookups."""
+    """Fitted codes of some columns as a stored table (column_name, value, code)."""
 
-    def __init__(self, codes: dict[str, dict[str, int]]):
-        self.codes = codes
+    def __init__(self, table: DataFrame, columns: list[str]):
+        self.table = table
+        self.columns = columns
 
     @classmethod
     def fit(cls, df: DataFrame, columns: list[str] = CATEGORY_COLUMNS) -> "CategoryCodes":
-        table = fit_category_codes(df, columns)
-        n = table.count()
-        if n > MAX_CODES:
-            raise ValueError(f"{n} category values exceed the vocabulary bound {MAX_CODES}")
-        codes: dict[str, dict[str, int]] = {c: {} for c in columns}
-        for row in table.collect():
-            codes[row["column_name"]][row["value"]] = row["code"]
-        return cls(codes)
-
-    def table(self, spark: SparkSession) -> DataFrame:
-        rows = [(c, v, k) for c, m in self.codes.items() for v, k in sorted(m.items(), key=lambda x: x[1])]
-        schema = "column_name string, value string, code int"
-        return spark.createDataFrame(rows, schema)
-
-    def lookup(self, column: str, value: Column | None = None):
-        mapping = self.codes[column]
-        src = F.col(column) if value is None else value
-        if not mapping:
-            return F.lit(0)
-        keys = F.array(*[F.lit(k) for k in mapping])
-        vals = F.array(*[F.lit(v) for v in mapping.values()])
-        m = F.map_from_arrays(keys, vals)
-        key = F.coalesce(src.cast("string"), F.lit(NULL_CATEGORY))
-        return F.coalesce(F.try_element_at(m, key), F.lit(0)).cast("int")
+        path = fresh_dir(df.sparkSession, "category-codes")
+        fit_category_codes(df, columns).write.parquet(path)
+        return cls(df.sparkSession.read.parquet(path), list(columns))
 
     def transform(self, df: DataFrame, suffix: str = "_encoded") -> DataFrame:
-        return df.withColumns({f"{c}{suffix}": self.lookup(c) for c in self.codes})
-
-    def to_json(self) -> str:
-        return json.dumps(self.codes, sort_keys=True)
+        """Add the code of every fitted column; values never seen get 0."""
+        for c in self.columns:
+            codes = self.table.where(F.col("column_name") == c).select(
+                F.col("value").alias("__value"), F.col("code").alias("__code"))
+            key = F.coalesce(F.col(c).cast("string"), F.lit(NULL_CATEGORY))
+            df = (df.join(codes, key == F.col("__value"), "left")
+                  .withColumn(f"{c}{suffix}", F.coalesce("__code", F.lit(0))).drop("__value", "__code"))
+        return df
+
+    def save(self, path: str) -> None:
+        self.table.write.mode("overwrite").parquet(path)
 
     @classmethod
-    def from_json(cls, text: str) -> "CategoryCodes":
-        return cls(json.loads(text))
+    def load(cls, spark: SparkSession, path: str, columns: list[str]) -> "CategoryCodes":
+        return cls(spark.read.parquet(path), columns)
 
 
 class StandardScaler:

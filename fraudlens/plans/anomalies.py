@@ -65,10 +65,10 @@ def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anomaly_model(spark: SparkSession, data_dir: str) -> iso.IsolationForestModel:
-    """The saved forest for ``data_dir``, fitted first if there is none."""
+    """The forest that ``detect_anomalies`` saved for ``data_dir``."""
     home = model_home(spark, data_dir, "anomaly")
     if not iso.IsolationForestModel.exists(spark, home):
-        fit_anomalies(spark, clean_transactions(spark, data_dir), home, fresh_dir(spark, "anomaly-fit"))
+        raise FileNotFoundError(f"no anomaly forest at {home}: run detect_anomalies first")
     return iso.IsolationForestModel.load(spark, home)
 
 

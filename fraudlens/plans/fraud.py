@@ -2,8 +2,7 @@
 
 Training writes the feature matrix once (cutting the lineage before the fits)
 and saves a bundle per data folder; scoring jobs load that bundle and never
-refit.  When no bundle exists yet for a data folder, the scoring jobs train it
-first with the standard settings.
+refit.  Without a saved bundle they raise an error that names the training job.
 """
 
 from __future__ import annotations
@@ -26,6 +25,11 @@ from fraudlens.sources.requests import parse_requests
 from fraudlens.sources.tables import read_table, read_transactions, write_report
 
 
+# Rows that the classifiers are fitted on at most: a stratified sample of the
+# training split.  Deep forests gain little from more; evaluation uses all test rows.
+MAX_TRAIN_ROWS = 500_000
+
+
 # -- inputs of training ----------------------------------------------------
 
 def encode_categories(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,14 +80,17 @@ def stratified_sample(spark: SparkSession, data_dir: str, target: int = 500_000,
 # -- training --------------------------------------------------------------
 
 def train_fraud(spark: SparkSession, data_dir: str, out: str, which: list[str] = MODEL_NAMES,
-                settings: dict | None = None, clean: DataFrame | None = None) -> clf.FraudModels:
+                settings: dict | None = None, clean: DataFrame | None = None,
+                max_train_rows: int = MAX_TRAIN_ROWS) -> clf.FraudModels:
     """Train and evaluate the classifiers, save the bundle and its comparison report at ``out``.
 
     ``clean`` may pass an already deduplicated table; otherwise the feed of
-    ``data_dir`` is deduplicated.
+    ``data_dir`` is deduplicated.  The models are fitted on about
+    ``max_train_rows`` rows of the training split, or on all of them if it has fewer.
     """
     rows = labelled_transactions(spark, data_dir) if clean is None else clean.where(F.col(LABEL).isin(0, 1))
     codes, train, test = clf.prepare_training(rows, f"{out}/matrix")
+    train = draw_sample(train, max_train_rows)
     models = clf.train_models(train, codes, which, settings)
     models.comparison = clf.evaluate(models, train, test)
     models.save(spark, out)
@@ -92,11 +99,11 @@ def train_fraud(spark: SparkSession, data_dir: str, out: str, which: list[str] =
 
 
 def fraud_models(spark: SparkSession, data_dir: str) -> clf.FraudModels:
-    """The saved bundle for ``data_dir``, trained first if there is none."""
+    """The bundle that ``train_fraud_classifiers`` saved for ``data_dir``."""
     home = model_home(spark, data_dir, "fraud")
-    if clf.FraudModels.exists(spark, home):
-        return clf.FraudModels.load(spark, home)
-    return train_fraud(spark, data_dir, home)
+    if not clf.FraudModels.exists(spark, home):
+        raise FileNotFoundError(f"no fraud models at {home}: run train_fraud_classifiers first")
+    return clf.FraudModels.load(spark, home)
 
 
 def train_fraud_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,15 +113,19 @@ def train_fraud_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved comparison of the fraud models (trained first if there is no bundle)."""
-    return clf.comparison_frame(spark, fraud_models(spark, data_dir).comparison)
+    """The saved fraud models, evaluated without refitting on the held-out rows of the feed."""
+    models = fraud_models(spark, data_dir)
+    matrix = stored(clf.fraud_feature_matrix(labelled_transactions(spark, data_dir), models.codes), "features")
+    split = split_rows(matrix)
+    train = draw_sample(split.where("split = 'train'"), MAX_TRAIN_ROWS)
+    return clf.comparison_frame(spark, clf.evaluate(models, train, split.where("split = 'test'")))
 
 
 def _fit_one(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     out = fresh_dir(spark, name.lower().replace(" ", "_"))
     rows = labelled_transactions(spark, data_dir)
     codes, train, test = clf.prepare_training(rows, f"{out}/matrix")
-    models = clf.train_models(train, codes, [name])
+    models = clf.train_models(draw_sample(train, MAX_TRAIN_ROWS), codes, [name])
     models.save(spark, out)
     return clf.test_predictions(models, test, name)
 
@@ -163,7 +174,7 @@ def encode_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     codes = CategoryCodes.fit(labelled_transactions(spark, data_dir))
     valid = parse_predict_requests(spark, data_dir).where(F.col("error").isNull())
     return codes.transform(valid).select("request_id", "received_at",
-                                         *[f"{c}_encoded" for c in codes.codes])
+                                         *[f"{c}_encoded" for c in codes.columns])
 
 
 RESULT_COLUMNS = ["request_id", "received_at", "model_used", "fraud_probability", "fraud_probability_pct",
@@ -204,7 +215,8 @@ def score_requests(models: clf.FraudModels, parsed: DataFrame) -> DataFrame:
 def predict_fraud_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score a batch of prediction requests with the saved models."""
     models = fraud_models(spark, data_dir)
-    return score_requests(models, parse_predict_requests(spark, data_dir))
+    parsed = stored(parse_predict_requests(spark, data_dir), "parsed-requests")  # once for all models
+    return score_requests(models, parsed)
 
 
 def training_rows(spark: SparkSession, sample_path: str | None, data_dir: str,

@@ -42,13 +42,19 @@ def test_category_codes_fit_and_apply(spark):
     fit = spark.createDataFrame([("iOS",), ("Android",), ("ATM",)], "device_type string")
     codes = CategoryCodes.fit(fit, ["device_type"])
     apply = spark.createDataFrame([("iOS",), ("Android",), ("ATM",), ("Linux",), (None,)], "device_type string")
-    got = [r[0] for r in codes.transform(apply).select("device_type_encoded").collect()]
-    assert got == [2, 1, 0, 0, 0]
+    got = {r[0]: r[1] for r in codes.transform(apply).select("device_type", "device_type_encoded").collect()}
+    assert got == {"iOS": 2, "Android": 1, "ATM": 0, "Linux": 0, None: 0}
+
+
+def test_category_codes_of_many_values(spark):
+    cities = spark.range(200_000).select(F.format_string("city %06d", "id").alias("location"), "id")
+    encoded = CategoryCodes.fit(cities, ["location"]).transform(cities)
+    assert encoded.count() == encoded.where("location_encoded = id").count() == 200_000
 
 
 def test_category_codes_sort_by_code_point_and_null_as_none(spark):
     fit = spark.createDataFrame([("UPI",), (" UPI",), ("upi",), (None,), ("None",)], "transaction_type string")
-    codes = CategoryCodes.fit(fit, ["transaction_type"]).codes["transaction_type"]
+    codes = {r["value"]: r["code"] for r in CategoryCodes.fit(fit, ["transaction_type"]).table.collect()}
     assert codes == {" UPI": 0, "None": 1, "UPI": 2, "upi": 3}
 
 

@@ -1,6 +1,7 @@
 """Model invariants: clusters, isolation forest, classifiers and saved bundles."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from fraudlens.operators import isolation_forest as iso
@@ -151,6 +152,24 @@ def test_reloaded_bundle_scores_identically(spark, sf001, fraud_bundle):
     assert again.resolve("random forest") == models.best
 
 
+def test_training_is_bounded_and_a_single_model_reloads(spark, sf0001, tmp_path):
+    from fraudlens.operators.classification import TREE, FraudModels
+    from fraudlens.plans.fraud import train_fraud
+    out = str(tmp_path / "tree")
+    row = train_fraud(spark, sf0001, out, [TREE], max_train_rows=500).comparison[0]
+    assert 350 < row["train_rows"] < 650 and row["test_rows"] > 0
+    again = FraudModels.load(spark, out)
+    assert list(again.models) == [TREE] and again.models[TREE].depth > 0
+
+
+def test_scoring_without_saved_models_names_the_training_job(spark, odd_dir):
+    from fraudlens.plans import anomalies, fraud
+    with pytest.raises(FileNotFoundError, match="train_fraud_classifiers"):
+        fraud.predict_fraud_batch(spark, odd_dir)
+    with pytest.raises(FileNotFoundError, match="detect_anomalies"):
+        anomalies.score_new_anomalies(spark, odd_dir)
+
+
 def test_segment_report_names_every_cluster_once(spark, sf0001):
     from fraudlens.plans.segments import segment_report
     from fraudlens.sources.tables import read_profiles

@@ -106,16 +106,24 @@ def number(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return numbers, np.flatnonzero(np.diff(seen, prepend=-1))
 
 
-def hashed_words(column: pa.Array, codes: np.ndarray = FOLDED_CODES) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of all words of a column, and the number of words of each row."""
-    data, offsets = text_bytes(column)
+def hashed_spans(data: np.ndarray, offsets: np.ndarray, codes: np.ndarray = FOLDED_CODES) -> tuple[np.ndarray, ...]:
+    """Hashes, starts and ends of all words, and the number of words of each document."""
     found, counts = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+    begins, stops = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
     for first, last in slices(offsets):
         part = data[offsets[first]:offsets[last]]
         starts, ends, n = find_words(part, offsets[first:last + 1] - offsets[first])
         found.append(span_hashes(prefix_sums(part, codes), starts, ends))
+        begins.append(starts + offsets[first])
+        stops.append(ends + offsets[first])
         counts.append(n)
-    return np.concatenate(found), np.concatenate(counts)
+    return np.concatenate(found), np.concatenate(begins), np.concatenate(stops), np.concatenate(counts)
+
+
+def hashed_words(column: pa.Array, codes: np.ndarray = FOLDED_CODES) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words of a column, and the number of words of each row."""
+    hashes, _, _, counts = hashed_spans(*text_bytes(column), codes)
+    return hashes, counts
 
 
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

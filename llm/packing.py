@@ -76,8 +76,7 @@ def tokenize(column: pa.Array, vocabulary: str, end: int = END) -> tuple[np.ndar
 
     No token crosses white space, so each distinct word is encoded once."""
     data, offsets = bt.text_bytes(column)
-    starts, ends, counts = bt.find_words(data, offsets)
-    hashes, _ = bt.hashed_words(column)
+    hashes, starts, ends, counts = bt.hashed_spans(data, offsets)
     which, seen = bt.number(hashes)
     raw = data.tobytes()
     words = [raw[a:b].decode("utf-8", "replace") for a, b in zip(starts[seen], ends[seen])]

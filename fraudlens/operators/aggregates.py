@@ -184,6 +184,18 @@ def fraud_report(tx: DataFrame) -> DataFrame:
     ).orderBy("section", F.col("count").desc(), "group_value")
 
 
+def report_section(report: DataFrame, section: str) -> DataFrame:
+    """One section of a fraud report with the columns and order of its own breakdown or trend."""
+    rows = report.where(F.col("section") == section)
+    if section in ("month", "day"):
+        period = "month" if section == "month" else "transaction_date"
+        return rows.select(F.col("group_value").alias(period), F.col("count").alias("total_transactions"),
+                           "total_amount", "fraud_count").orderBy(period)
+    amounts = {"transaction_type": ["total_amount", "avg_amount"], "device_type": []}.get(section, ["total_amount"])
+    return rows.select(F.col("group_value").alias(section), "count", *amounts, "fraud_count", "fraud_rate").orderBy(
+        F.col("count").desc(), F.col(section).asc())
+
+
 def customer_profiles(tx: DataFrame) -> DataFrame:
     """Behaviour profile per customer: spend, mean amount, count, mean balance,
     exact distinct merchants and fraud count.  Null ids form one row."""

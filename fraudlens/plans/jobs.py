@@ -17,16 +17,17 @@ from fraudlens.plans.common import clean_transactions, model_home, output_home,
 from fraudlens.plans.ingest import ingest_csv_export
 from fraudlens.schema import TRANSACTION_COLUMNS
 from fraudlens.session import fresh_dir
+from fraudlens.sources.csv_export import parse_lines, read_export_lines
 from fraudlens.sources.tables import read_profiles, read_transactions, write_csv, write_parquet, write_report
 
+# Reports by name, each a section of the fraud report.
 REPORTS = {
-    "summary": agg.summary,
-    "fraud_by_type": agg.fraud_by_type,
-    "fraud_by_payment_method": agg.fraud_by_payment_method,
-    "fraud_by_location": agg.fraud_by_location,
-    "fraud_by_device": agg.fraud_by_device,
-    "monthly_trend": agg.monthly_trend,
-    "daily_trend": agg.daily_trend,
+    "fraud_by_type": "transaction_type",
+    "fraud_by_payment_method": "payment_method",
+    "fraud_by_location": "location",
+    "fraud_by_device": "device_type",
+    "monthly_trend": "month",
+    "daily_trend": "day",
 }
 
 
@@ -41,8 +42,10 @@ def prepare(spark: SparkSession, raw: DataFrame, out: str, with_sample: bool = T
     """
     write_parquet(deduplicate(raw.select(*TRANSACTION_COLUMNS)), f"{out}/clean")
     clean = spark.read.parquet(f"{out}/clean")
-    for name, build in REPORTS.items():
-        write_report(build(clean), f"{out}/{name}")
+    write_report(agg.summary(clean), f"{out}/summary")
+    report = stored(agg.fraud_report(clean), "fraud-report")  # one pass over the table for all six
+    for name, section in REPORTS.items():
+        write_report(agg.report_section(report, section), f"{out}/{name}")
     profiles = agg.customer_profiles(clean)
     write_parquet(profiles, f"{out}/customer_profiles")
     write_csv(spark.read.parquet(f"{out}/customer_profiles"), f"{out}/customer_profiles_csv")
@@ -62,6 +65,12 @@ def prepare_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return prepare(spark, parsed, output_home(spark, data_dir, "prepare_csv_export"), with_sample=False)
 
 
+def prepare_csv_files(spark: SparkSession, root: str, out: str) -> DataFrame:
+    """Preprocess all CSV export files below the folder ``root`` into tables and reports at ``out``."""
+    parsed = stored(parse_lines(read_export_lines(spark, root)), "typed-export")
+    return prepare(spark, parsed, out)
+
+
 def training_rows_fallback(spark: SparkSession, data_dir: str, max_rows: int = 500_000) -> DataFrame:
     """The saved training sample of the prepared feed, else the first raw rows undeduplicated."""
     sample = f"{output_home(spark, data_dir, 'prepare_transactions')}/sample"

@@ -1,7 +1,9 @@
 """End-to-end preprocessing: written outputs, reruns and the training-rows fallback."""
 
+from fraudlens.operators import aggregates
 from fraudlens.plans import jobs, reports
 from fraudlens.plans.common import output_home
+from fraudlens.sources.csv_export import read_export_lines
 from fraudlens.sources.tables import read_transactions
 
 
@@ -22,6 +24,36 @@ def test_prepare_writes_every_output_and_reruns_cleanly(spark, sf0001):
     assert sample.count() == jobs.training_rows_fallback(spark, sf0001).count()
 
 
+def test_written_reports_equal_the_separate_reports(spark, odd_dir, tmp_path):
+    clean = jobs.prepare(spark, read_transactions(spark, odd_dir), str(tmp_path), with_sample=False)
+    for name in jobs.REPORTS:
+        expected = getattr(aggregates, name)(clean)
+        written = spark.read.schema(expected.schema).json(f"{tmp_path}/{name}")
+        assert sorted(map(repr, written.collect())) == sorted(map(repr, expected.collect()))
+
+
+def test_csv_files_are_numbered_across_blocks_and_prepared(spark, tmp_path):
+    # Made-up export lines; one amount is far beyond any real one.
+    row = "TXN{0},7,2025-03-01,10:00:00,UPI,Savings,{1},100,50,Shop,Pune,UPI,iOS,Completed,0"
+    lines = ["header"] + [row.format(1_000_000 + i, "1e25" if i == 5 else i) for i in range(300)]
+    folder = tmp_path / "exports" / "2025-03-01"
+    folder.mkdir(parents=True)
+    (folder / "a.csv").write_text("\n".join(lines) + "\n")
+    (folder / "b.csv").write_text("\r\n".join(["header", row.format(9, 1)]) + "\r\n")
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        found = read_export_lines(spark, str(tmp_path / "exports"))
+        numbered = {r["line_no"]: r["line"] for r in found.where("source_file like '%a.csv'").collect()}
+        clean = jobs.prepare_csv_files(spark, str(tmp_path / "exports"), str(tmp_path / "out"))
+        blocks = spark.read.text(str(folder)).select("_metadata.file_path", "_metadata.file_block_start").distinct()
+        assert blocks.count() > 3 and clean.count() == 301
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert numbered == dict(enumerate(lines, 1))
+    assert spark.read.json(str(tmp_path / "out" / "summary")).first()["total_transactions"] == 301
+
+
 def test_training_rows_fall_back_to_raw_rows(spark, odd_dir, tmp_path):
     from fraudlens.plans.fraud import training_rows
     rows = training_rows(spark, str(tmp_path / "no-sample"), odd_dir, max_rows=1000)

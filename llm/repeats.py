@@ -28,7 +28,8 @@ from llm.suffix_array import common_prefixes, suffix_array
 LENGTH = 200  # bytes of a passage that counts as repeated
 GRAM = 64     # bytes of the hashes that lead equal passages together
 NOTHING, ALL, SOME = 0, 1, 2  # repeated windows of a segment
-SHARD_BYTES = 2 << 20  # sorted at once; segments of one hash stay together
+SLICE_BYTES = 1 << 20  # text whose windows are hashed at once
+SHARD_BYTES = 1 << 20  # sorted at once; segments of one hash stay together
 
 
 def smallest(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -65,7 +66,7 @@ def segments(column: pa.Array) -> tuple[np.ndarray, ...]:
     first, last, distinct number of each; leading hash, own hash, example and count of the distinct."""
     data, offsets = bt.text_bytes(column)
     found = [(np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),) * 2]
-    for a, b in bt.slices(offsets):
+    for a, b in bt.slices(offsets, SLICE_BYTES):
         first, last, lead, own = find_segments(data[offsets[a]:offsets[b]], offsets[a:b + 1] - offsets[a])
         found.append((first + offsets[a], last + offsets[a], lead, own))
     first, last, lead, own = map(np.concatenate, zip(*found))
@@ -146,6 +147,13 @@ def search(spots: pa.Table, sent: pa.Table) -> pa.Table:
                                         np.bincount(row[some], minlength=len(sizes)))})
 
 
+def count_before(flags: np.ndarray) -> np.ndarray:
+    """How many flags are set before each place, and in all."""
+    out = np.zeros(len(flags) + 1, np.int32)
+    np.cumsum(flags, dtype=np.int32, out=out[1:])
+    return out
+
+
 def remove_spans(column: pa.Array, state: np.ndarray, partly: list[bytes]) -> dict[str, pa.Array]:
     """Cut the bytes of repeated windows out of every text."""
     data, offsets = bt.text_bytes(column)
@@ -159,13 +167,13 @@ def remove_spans(column: pa.Array, state: np.ndarray, partly: list[bytes]) -> di
         windows = np.flatnonzero(np.unpackbits(np.frombuffer(partly[nth[which[i]]], np.uint8))) + first[i]
         marks[windows] += 1
         marks[windows + LENGTH] -= 1
-    removed = np.cumsum(marks)[:len(data)] > 0
+    removed = np.cumsum(marks, dtype=np.int32)[:len(data)] > 0
     begins = removed.copy()
     begins[1:] &= ~removed[:-1]
     filled = offsets[:-1][np.diff(offsets) > 0]
     begins[filled] = removed[filled]
-    total = lambda flags: np.diff(np.append(0, np.cumsum(flags))[offsets])
-    kept, ends = data[~removed].tobytes(), np.append(0, np.cumsum(~removed))[offsets]
+    total = lambda flags: np.diff(count_before(flags)[offsets]).astype(np.int64)
+    kept, ends = data[~removed].tobytes(), count_before(~removed)[offsets].tolist()
     return {"n_bytes": pa.array(np.diff(offsets)), "n_removed": pa.array(total(removed)), "n_spans": pa.array(total(begins)),
             "kept": pa.array([kept[a:b] for a, b in zip(ends, ends[1:])], pa.binary())}
 

@@ -8,8 +8,9 @@ threshold of 0.8 shares none with a probability of about 5 in 100 million.
 
 Documents with equal sets are compared once.  Each bucket is a star: every member
 is compared with its most popular one, so pairs grow with the members.  Members that
-are still apart take the middle in further turns, until a turn finds no link.  Each
-pair is confirmed on the full sets.
+are still apart take the middle in further turns, until a turn finds no link.  Then
+all members of a bucket that are still apart are compared with each other, large
+buckets block by block.  Every link is confirmed on the full sets.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ from llm import bytestext as bt
 from llm.components import components
 
 BINS, BANDS = 128, 32
-LEAST_TURNS = 4
+BLOCK = 1 << 18  # shingles of a bucket's members that are compared with another block at once
+LEAST_WEIGHT = 256  # shingles that a member counts as at least, which bounds the members of a block
 SIMILARITY = 80  # per cent of the union that two linked sets share at least
 
 _rng = np.random.default_rng(7)
@@ -125,6 +127,84 @@ def star_pairs(members: DataFrame, similarity: int, turn: int) -> DataFrame:
     return members.join(centres, "key").where(near).select(F.col("id").alias("a"), F.col("centre").alias("b")).distinct()
 
 
+def common_shingles(values: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """How many shingles each two of the sets share."""
+    row = np.repeat(np.arange(len(sizes)), sizes)
+    order = np.argsort(values, kind="stable")
+    row, new = row[order], np.diff(values[order], prepend=values[order][:1] - 1) != 0
+    column = np.cumsum(new) - 1
+    several = np.bincount(column)[column] > 1
+    row, column = row[several], np.cumsum(new[several]) - 1
+    common = np.zeros((len(sizes), len(sizes)), np.float32)
+    width = max(1, (1 << 22) // len(sizes))
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        a, b = np.searchsorted(column, (first, first + width))
+        has = np.zeros((len(sizes), min(width, int(column[-1]) + 1 - first)), np.float32)
+        has[row[a:b], column[a:b] - first] = 1
+        common += has @ has.T
+    return common
+
+
+def spanning(linked: np.ndarray) -> list[tuple[int, int]]:
+    """Links that connect all that the symmetric matrix ``linked`` connects, one less than members."""
+    unseen, links = linked.any(0), []
+    for root in np.flatnonzero(unseen).tolist():
+        waiting = [root] if unseen[root] else []
+        unseen[root] = False
+        while waiting:
+            one = waiting.pop()
+            new = np.flatnonzero(linked[one] & unseen).tolist()
+            unseen[new] = False
+            links += [(one, other) for other in new]
+            waiting += new
+    return links
+
+
+def remaining_links(members: DataFrame, sets: DataFrame, similarity: int) -> DataFrame:
+    """Links (a, b) between all members that share a bucket but no component yet.
+
+    A large bucket is dealt into blocks, and blocks with more than one component
+    meet two by two, and each with itself, in a cell; a small bucket is one cell.  Buckets with the same
+    members are compared once."""
+    weight = F.greatest("n", F.lit(LEAST_WEIGHT))
+    apart = (members.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("size"),
+                                        F.bit_xor(F.xxhash64("id")).alias("ids"), F.sum(weight).alias("weight"),
+                                        F.min("n").alias("least"), F.max("n").alias("most")).where("low != high")
+             .groupBy("size", "ids", "weight", "least", "most").agg(F.min("key").alias("key"))
+             .select("key", F.ceil(F.col("weight") / BLOCK).alias("blocks")))
+    dealt = stored(members.join(apart, "key").select(
+        "key", "id", "n", "component", F.pmod(F.xxhash64("id"), "blocks").alias("block")), "near-dealt")
+    blocks = dealt.groupBy("key", "block").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.sum(weight).alias("weight"))
+    other = blocks.select("key", *[F.col(c).alias(f"{c}_2") for c in ("block", "low", "high", "weight")])
+    cells = (blocks.join(other, "key").where("block <= block_2")
+             .where("least(low, low_2) != greatest(high, high_2)")
+             .select("key", "block", "block_2", (F.col("weight") + F.col("weight_2")).alias("weight"),
+                     F.xxhash64("key", "block", "block_2").alias("cell")))
+    cells = stored(cells, "near-cells")
+    groups = 1 + (cells.agg(F.sum("weight")).first()[0] or 0) // (2 * BLOCK)
+    sides = cells.select("key", "cell", F.explode(F.array_distinct(F.array("block", "block_2"))).alias("block"))
+    met = (dealt.join(sides, ["key", "block"]).select("cell", "id", "component", F.pmod("cell", F.lit(groups)).alias("part"))
+           .join(sets, "id"))
+
+    def compare(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("cell", "ascending"), ("id", "ascending")])
+        cell, id, component = (group[c].to_numpy() for c in ("cell", "id", "component"))
+        sizes = group["shingles"].combine_chunks().value_lengths().to_numpy().astype(np.int64)
+        values, ends = bt.flat(group["shingles"]), np.append(0, np.cumsum(sizes))
+        bounds, links = np.append(np.flatnonzero(np.diff(cell, prepend=cell[0] - 1)), len(cell)).tolist(), []
+        for a, b in zip(bounds, bounds[1:]):
+            n, own = sizes[a:b].astype(np.float32), component[a:b]
+            common = common_shingles(values[ends[a]:ends[b]], sizes[a:b])
+            linked = (100 + similarity) * common >= similarity * (n[:, None] + n)
+            linked &= own[:, None] != own
+            links += [(a + i, a + j) for i, j in spanning(linked)]
+        first, second = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": id[first], "b": id[second]})
+
+    return met.groupBy("part").applyInArrow(compare, "a long, b long")
+
+
 def link_near_duplicates(docs: DataFrame, words: int = 5, similarity: int = SIMILARITY,
                          id: str = "doc_id", text: str = "text") -> DataFrame:
     """(id, n_shingles, component_id) of every row of a stored table; the component is
@@ -147,13 +227,14 @@ def link_near_duplicates(docs: DataFrame, words: int = 5, similarity: int = SIMI
             break
         found = stored(confirmed(pairs, sets, similarity), "near-links")
         if found.isEmpty():
-            if turn >= LEAST_TURNS:
-                break
-            continue
+            break
         links = found if links is None else links.unionByName(found)
         linked = components(links)
         joined = stored(members.join(linked.withColumnRenamed("node", "id"), "id", "left")
                         .withColumn("component", F.coalesce("component", "id")), "near-joined")
+    found = stored(remaining_links(joined, sets, similarity), "near-links")
+    if not found.isEmpty():
+        links = found if links is None else links.unionByName(found)
     result = signed.join(kinds.select("set_a", "set_b", "n", F.col("id").alias("first")), ["set_a", "set_b", "n"], "left")
     if links is not None:
         result = result.join(components(links).withColumnRenamed("node", "first"), "first", "left")

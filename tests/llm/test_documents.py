@@ -143,6 +143,27 @@ def test_near_duplicates_match_all_pairs(docs, texts, words):
     assert found == {i: (len(sets[i]), first[i]) for i in texts}
 
 
+def test_near_duplicates_are_found_in_a_family_mostly_below_the_threshold(spark, tmp_path, monkeypatch):
+    """Edited copies of one made-up page: few pairs are similar enough, and nearly all share buckets."""
+    rng, page = np.random.default_rng(5), [f"w{k}" for k in range(200)]
+    edited = {i: {k: f"new{i}x{k}" for k in rng.choice(200, 4, replace=False).tolist()} for i in range(400)}
+    pages = {i: [own.get(k, w) for k, w in enumerate(page)] for i, own in edited.items()}
+    sets = [{tuple(w[k:k + 5]) for k in range(196)} for w in pages.values()]
+    component = list(range(400))
+    for a in range(400):
+        for b in range(a):
+            if component[a] != component[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                old, new = max(component[a], component[b]), min(component[a], component[b])
+                component = [new if c == old else c for c in component]
+    assert 5 < 400 - len(set(component)) < 50
+    path = str(tmp_path / "docs")
+    spark.createDataFrame([(i, " ".join(w)) for i, w in pages.items()], "doc_id long, text string").write.parquet(path)
+    for block in (minhash.BLOCK, 1 << 14):  # one block, and several to a bucket
+        monkeypatch.setattr(minhash, "BLOCK", block)
+        found = {r["doc_id"]: r["component_id"] for r in minhash.link_near_duplicates(spark.read.parquet(path)).collect()}
+        assert found == dict(enumerate(component))
+
+
 def test_empty_tables_give_empty_results(spark, docs):
     none = docs.limit(0)
     ranks = byte_bpe.read_ranks(os.path.join(VOCABULARY, "byte_bpe_50k.tiktoken"))

@@ -7,6 +7,10 @@ Segments whose hash occurs once in the corpus can't hold a repeat.  Each distinc
 of the others goes once to the shard of its hash, with the number of its copies, and
 the shard's suffix array and common prefixes tell which of its windows repeat.
 
+A line that many documents share gives each of them a segment of its own with the same
+hash.  Such a crowd doesn't go to one shard: its windows are dealt out by their own
+hashes and counted.
+
 A null or empty text has nothing to remove.  All columns of the documents stay
 together in the struct ``doc``.
 """
@@ -28,6 +32,8 @@ from llm.suffix_array import common_prefixes, suffix_array
 LENGTH = 200  # bytes of a passage that counts as repeated
 GRAM = 64     # bytes of the hashes that lead equal passages together
 NOTHING, ALL, SOME = 0, 1, 2  # repeated windows of a segment
+CROWDED = 3  # a segment whose windows are counted one by one
+CROWD = 512  # distinct segments of one hash that a shard takes at most
 SLICE_BYTES = 1 << 20  # text whose windows are hashed at once
 SHARD_BYTES = 1 << 20  # sorted at once; segments of one hash stay together
 
@@ -58,7 +64,8 @@ def find_segments(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ..
     first = np.flatnonzero(new)
     last = np.append(first[1:], len(windows)) - 1
     first, last, lead = windows[first], windows[last], lead[first]
-    return first, last, hashes[lead], bt.span_hashes(sums, first, last + LENGTH)
+    # The smallest hashes are all small; mixed again, they spread over all buckets.
+    return first, last, bt.mix(hashes[lead]), bt.span_hashes(sums, first, last + LENGTH)
 
 
 def segments(column: pa.Array) -> tuple[np.ndarray, ...]:
@@ -88,9 +95,21 @@ def in_order(group: pa.Table, *keys: str) -> pa.Table:
     return group.sort_by([(k, "ascending") for k in keys])
 
 
-def choose(group: pa.Table) -> pa.Table:
+def window_hashes(data: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The hashes of all windows of the segments, one segment after the other."""
+    sizes = last - first + LENGTH
+    offsets, found = np.append(0, np.cumsum(sizes)), [np.zeros(0, np.uint64)]
+    for a, b in bt.slices(offsets, SLICE_BYTES):
+        sums = bt.prefix_sums(data[bt.ranges(first[a:b], sizes[a:b])], bt.BYTE_CODES)
+        at = bt.ranges(offsets[a:b] - offsets[a], sizes[a:b] - LENGTH + 1)
+        found.append(bt.span_hashes(sums, at, at + LENGTH))
+    return np.concatenate(found)
+
+
+def choose(group: pa.Table, crowd: int = CROWD) -> pa.Table:
     """Which chunk sends each segment to the shard, as 2 if it has copies, else 1;
-    0 for the other chunks and for segments that can't repeat."""
+    0 for the other chunks and for segments that can't repeat.  ``CROWDED`` for all
+    chunks where more than ``crowd`` distinct segments have the same leading hash."""
     group = in_order(group, "chunk")
     lead, own, n = (bt.flat(group[c]) for c in ("lead", "own", "n"))
     leads, _ = bt.number(lead)
@@ -98,6 +117,7 @@ def choose(group: pa.Table) -> pa.Table:
     which, first = bt.number(bt.mix(lead.view(np.uint64)) + own.view(np.uint64))
     copies = np.zeros(len(lead), np.int8)
     copies[first] = np.minimum(np.bincount(which, n), 2)
+    copies[np.bincount(leads[first])[leads] > crowd] = CROWDED
     sizes = group["lead"].combine_chunks().value_lengths().to_numpy()
     return pa.table({"chunk": group["chunk"], "bucket": group["bucket"],
                      "copies": bt.lists(np.where(repeated, copies, 0).astype(np.int8), sizes)})
@@ -119,14 +139,28 @@ def repeated_windows(found: list[bytes], copies: np.ndarray) -> list[np.ndarray]
     return [repeated[s:s + len(f) - LENGTH + 1] | (n > 1) for s, f, n in zip(starts.tolist(), found, copies.tolist())]
 
 
+def count_windows(sent: pa.Table) -> pa.Table:
+    """For every chunk's crowded windows of a bucket: 1 if they repeat, else 0."""
+    which, _ = bt.number(bt.flat(sent["own"]))
+    repeated = np.bincount(which, bt.flat(sent["copies"]))[which] > 1
+    sizes = sent["own"].combine_chunks().value_lengths().to_numpy()
+    return pa.table({"chunk": sent["chunk"], "bucket": sent["bucket"], "state": bt.lists(repeated.astype(np.int8), sizes),
+                     "partly": bt.lists(pa.array([], pa.binary()), np.zeros(len(sent), np.int64))})
+
+
 def search(spots: pa.Table, sent: pa.Table) -> pa.Table:
     """For every chunk's segments of a bucket: which of their windows repeat."""
-    states, partly = {}, {}
+    if not len(spots):
+        return count_windows(sent)
+    states, partly, crowded = {}, {}, np.zeros(0, np.int64)
     if len(sent):
         sent = in_order(sent, "chunk")
         lead, own, copies = (bt.flat(sent[c]) for c in ("lead", "own", "copies"))
         found = [x for c in sent["found"].chunks for x in c.flatten().to_pylist()]
+        crowded = np.unique(lead[copies == CROWDED])
         order = np.argsort(lead, kind="stable")
+        order = order[copies[order] != CROWDED]
+    if len(sent) and len(order):
         sizes = np.cumsum([len(found[i]) for i in order])
         part = np.append(0, sizes[:-1]) // SHARD_BYTES
         new_lead = np.diff(lead[order], prepend=lead[order][0] - 1) != 0
@@ -140,6 +174,8 @@ def search(spots: pa.Table, sent: pa.Table) -> pa.Table:
     keys = list(zip(bt.flat(spots["lead"]).tolist(), bt.flat(spots["own"]).tolist()))
     sizes = spots["lead"].combine_chunks().value_lengths().to_numpy()
     state = np.fromiter((states.get(k, NOTHING) for k in keys), np.int8, len(keys))
+    if len(crowded):
+        state[np.isin(bt.flat(spots["lead"]), crowded)] = CROWDED
     some = state == SOME
     row = np.repeat(np.arange(len(sizes)), sizes)
     return pa.table({"chunk": spots["chunk"], "bucket": spots["bucket"], "state": bt.lists(state, sizes),
@@ -154,8 +190,9 @@ def count_before(flags: np.ndarray) -> np.ndarray:
     return out
 
 
-def remove_spans(column: pa.Array, state: np.ndarray, partly: list[bytes]) -> dict[str, pa.Array]:
-    """Cut the bytes of repeated windows out of every text."""
+def remove_spans(column: pa.Array, state: np.ndarray, partly: list[bytes], counted: np.ndarray) -> dict[str, pa.Array]:
+    """Cut the bytes of repeated windows out of every text.  ``counted`` tells which of the
+    distinct crowded windows repeat, in order of their hashes."""
     data, offsets = bt.text_bytes(column)
     first, last, which, *_ = segments(column)
     marks = np.zeros(len(data) + LENGTH + 1, np.int32)
@@ -167,6 +204,12 @@ def remove_spans(column: pa.Array, state: np.ndarray, partly: list[bytes]) -> di
         windows = np.flatnonzero(np.unpackbits(np.frombuffer(partly[nth[which[i]]], np.uint8))) + first[i]
         marks[windows] += 1
         marks[windows + LENGTH] -= 1
+    crowd = np.flatnonzero(of == CROWDED)
+    if len(crowd):
+        _, distinct = np.unique(window_hashes(data, first[crowd], last[crowd]), return_inverse=True)
+        windows = bt.ranges(first[crowd], last[crowd] - first[crowd] + 1)[counted[distinct]]
+        marks[windows] += 1
+        marks[windows + LENGTH] -= 1
     removed = np.cumsum(marks, dtype=np.int32)[:len(data)] > 0
     begins = removed.copy()
     begins[1:] &= ~removed[:-1]
@@ -178,7 +221,7 @@ def remove_spans(column: pa.Array, state: np.ndarray, partly: list[bytes]) -> di
             "kept": pa.array([kept[a:b] for a, b in zip(ends, ends[1:])], pa.binary())}
 
 
-def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
+def remove_repeats(docs: DataFrame, text: str = "text", crowd: int = CROWD) -> DataFrame:
     """(doc, n_bytes, n_removed, n_spans, kept) of every row of a stored table."""
     spark = docs.sparkSession
     n_buckets = bt.buckets_of(spark)
@@ -198,25 +241,42 @@ def remove_repeats(docs: DataFrame, text: str = "text") -> DataFrame:
 
     def ship(text_rows: pa.Table, chosen: pa.Table) -> pa.Table:
         column = bt.unpack_rows(text_rows["rows"][0].as_py()).column("text")
-        first, last, _, lead, own, example, _ = segments(column)
+        first, last, _, lead, own, example, n = segments(column)
         copies = bt.flat(in_order(chosen, "bucket")["copies"])
-        sent = np.flatnonzero(copies)
+        # Of a crowd, the shard only gets to know its hash.
+        crowded = copies == CROWDED
+        again = np.append(False, lead[1:] == lead[:-1])[:len(lead)]
+        sent = np.flatnonzero((copies > 0) & ~(crowded & again))
         data = bt.text_bytes(column)[0]
         used, sizes = by_bucket(lead[sent], n_buckets)
-        found = [data[first[i]:last[i] + LENGTH].tobytes() for i in example[sent].tolist()]
-        return pa.table({
-            "bucket": used, "chunk": np.full(len(used), text_rows["chunk"][0].as_py()), "lead": bt.lists(lead[sent].view(np.int64), sizes),
+        found = [b"" if crowded[k] else data[first[i]:last[i] + LENGTH].tobytes() for k, i in zip(sent.tolist(), example[sent].tolist())]
+        chunk = text_rows["chunk"][0].as_py()
+        segments_sent = pa.table({
+            "bucket": used, "chunk": np.full(len(used), chunk), "lead": bt.lists(lead[sent].view(np.int64), sizes),
             "own": bt.lists(own[sent].view(np.int64), sizes), "copies": bt.lists(copies[sent].astype(np.int8), sizes),
             "found": bt.lists(pa.array(found, pa.binary()), sizes)})
+        if not crowded.any():
+            return segments_sent
+        a, b = first[example[crowded]], last[example[crowded]]
+        windows, distinct = np.unique(window_hashes(data, a, b), return_inverse=True)
+        times = np.minimum(np.bincount(distinct, np.repeat(n[crowded], b - a + 1)), 2)
+        used, sizes = by_bucket(windows, n_buckets)
+        none = np.zeros(len(used), np.int64)
+        return pa.concat_tables([segments_sent, pa.table({
+            "bucket": used + np.int32(n_buckets), "chunk": np.full(len(used), chunk), "lead": bt.lists(none[:0], none),
+            "own": bt.lists(windows.view(np.int64), sizes), "copies": bt.lists(times.astype(np.int8), sizes),
+            "found": bt.lists(pa.array([], pa.binary()), none)})])
 
     def finish(text_rows: pa.Table, found: pa.Table) -> pa.Table:
         part, found = bt.unpack_rows(text_rows["rows"][0].as_py()), in_order(found, "bucket")
         partly = [x for c in found["partly"].chunks for x in c.flatten().to_pylist()]
-        cut = remove_spans(part.column("text"), bt.flat(found["state"]), partly)
+        n_shards = int((found["bucket"].to_numpy() < n_buckets).sum())
+        state, counted = bt.flat(found["state"][:n_shards]), bt.flat(found["state"][n_shards:])
+        cut = remove_spans(part.column("text"), state, partly, counted.astype(bool))
         return pa.table({"text": part.column("text"), "rest": part.column("rest"), **cut})
 
     spots = stored(rows.select("text").mapInArrow(spot, "bucket int, chunk long, lead array<long>, own array<long>, n array<int>"), "repeat-spots")
-    chosen = spots.groupBy("bucket").applyInArrow(choose, "chunk long, bucket int, copies array<byte>")
+    chosen = spots.groupBy("bucket").applyInArrow(lambda group: choose(group, crowd), "chunk long, bucket int, copies array<byte>")
     texts = "chunk long, rows binary"
     sent = (rows.select("text").mapInArrow(send, texts).groupBy("chunk").cogroup(chosen.groupBy("chunk"))
             .applyInArrow(ship, "bucket int, chunk long, lead array<long>, own array<long>, copies array<byte>, found array<binary>"))

@@ -7,6 +7,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from llm import byte_bpe, lm_score, minhash, packing, quality_rules, repeats, sharding
@@ -113,6 +114,32 @@ def test_repeats_match_a_plain_search(docs, texts):
         assert r["doc"]["doc"] == "doc"
 
 
+def test_a_line_of_many_documents_is_not_sorted_in_one_shard(spark, tmp_path):
+    """Made-up documents around one shared line, some with equal surroundings."""
+    n = 2000
+    group = pa.table({"chunk": [0], "bucket": [0], "lead": [[7] * n + [8, 8]], "own": [list(range(n + 2))], "n": [[1] * (n + 2)]})
+    assert repeats.choose(group)["copies"].to_pylist() == [[repeats.CROWDED] * n + [1, 1]]
+
+    rng = np.random.default_rng(4)
+    text = lambda size: "".join(rng.choice(list("abcdefgh "), size))
+    line, sides = text(230), [text(150) for _ in range(12)]
+    data = {i: (sides[i % 12] if i % 3 else text(150)) + line + text(150) for i in range(40)}
+    path = str(tmp_path / "docs")
+    spark.createDataFrame(list(data.items()), "doc_id long, text string").write.parquet(path)
+    seen = collections.Counter(t[k:k + 200] for t in data.values() for k in range(len(t) - 199))
+    for r in repeats.remove_repeats(spark.read.parquet(path), crowd=4).collect():
+        t = data[r["doc"]["doc_id"]]
+        gone = {k + j for k in range(len(t) - 199) if seen[t[k:k + 200]] > 1 for j in range(200)}
+        assert bytes(r["kept"]).decode() == "".join(x for k, x in enumerate(t) if k not in gone)
+
+
+def test_segments_spread_over_all_buckets():
+    text = "".join(np.random.default_rng(6).choice(list("abcdefgh "), 100_000))
+    lead = repeats.segments(pa.array([text]))[3]
+    _, sizes = repeats.by_bucket(lead, 16)
+    assert len(sizes) == 16 and sizes.max() < 2 * sizes.mean()
+
+
 def test_scores_start_from_the_plain_unigram_model(docs, texts):
     part = {i: i % 10 for i in texts}
     tokens = {i: [*words_of(t), None] for i, t in texts.items()}

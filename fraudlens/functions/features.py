@@ -87,8 +87,3 @@ def with_transaction_features(df: DataFrame, time_col: str = "transaction_time",
         "zero_balance_after": zero_balance_after("balance_after"),
         "amount_to_balance_ratio": amount_to_balance_ratio("amount", "balance_before"),
     })
-
-
-def zero_fill(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Replace nulls in ``columns`` by 0 of the column's own type."""
-    return df.withColumns({c: F.coalesce(F.col(c), F.lit(0).cast(df.schema[c].dataType)) for c in columns})

@@ -11,15 +11,15 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MONEY = "decimal(20,2)"
+MONEY = "decimal(28,2)"
 WIDE = "decimal(38,0)"
-NOT_MONEY = 1e17
+TOO_LARGE = 1e26  # the smallest value that MONEY can't hold; the sum of many has ten more digits
 
 
 def money(col: Column | str) -> Column:
-    """A two-decimal money value as an exact decimal; one of ``NOT_MONEY`` or more counts as missing."""
+    """A two-decimal money value as an exact decimal; null for infinite ones and those that are ``TOO_LARGE``."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(F.abs(c) < NOT_MONEY, c).cast(MONEY)
+    return F.when(F.abs(c) < TOO_LARGE, c).cast(MONEY)
 
 
 def cents(col: Column | str) -> Column:
@@ -27,6 +27,11 @@ def cents(col: Column | str) -> Column:
     return (money(col) * 100).cast(WIDE)
 
 
+def count_money(col: Column | str) -> Column:
+    """Aggregate: how many money values ``sum_money`` adds up."""
+    return F.count(money(col))
+
+
 def sum_money(col: Column | str) -> Column:
     """Aggregate: exact sum of non-null money values as a decimal, null if none."""
     return F.sum(money(col))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fraudlens.functions.features import hour, month as month_of
-from fraudlens.functions.rounding import cents, rounded_money_mean, rounded_rate, sum_money
+from fraudlens.functions.rounding import cents, count_money, rounded_money_mean, rounded_rate, sum_money
 
 
 
@@ -32,7 +32,7 @@ def summary(tx: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("total_transactions"),
         sum_money("amount").alias("__value"),
         _sum_cents("amount").alias("__cents"),
-        F.count("amount").alias("__n_amount"),
+        count_money("amount").alias("__n_amount"),
         F.count_distinct("customer_id").alias("total_customers"),
         _fraud_count().alias("fraudulent_transactions"),
     )
@@ -67,7 +67,7 @@ def breakdown(tx: DataFrame, by: str, with_amount: bool = True, with_mean: bool
         F.count(F.lit(1)).alias("count"),
         sum_money("amount").alias("__total"),
         _sum_cents("amount").alias("__cents"),
-        F.count("amount").alias("__n_amount"),
+        count_money("amount").alias("__n_amount"),
         _fraud_count().alias("fraud_count"),
     )
     cols = [F.col(by), F.col("count")]
@@ -161,7 +161,7 @@ def fraud_report(tx: DataFrame) -> DataFrame:
     agg = (keyed.groupingSets(sets, *REPORT_SECTIONS)
            .agg(F.grouping_id().alias("__gid"), F.count(F.lit(1)).alias("count"),
                 sum_money("amount").alias("__total"), _sum_cents("amount").alias("__cents"),
-                F.count("amount").alias("__n_amount"), _fraud_count().alias("fraud_count")))
+                count_money("amount").alias("__n_amount"), _fraud_count().alias("fraud_count")))
     n = len(REPORT_SECTIONS)
     section = F.lit(None).cast("string")
     value = F.lit(None).cast("string")
@@ -202,10 +202,10 @@ def customer_profiles(tx: DataFrame) -> DataFrame:
     agg = tx.groupBy("customer_id").agg(
         sum_money("amount").alias("__total"),
         _sum_cents("amount").alias("__cents"),
-        F.count("amount").alias("__n_amount"),
+        count_money("amount").alias("__n_amount"),
         F.count(F.lit(1)).alias("transaction_count"),
         _sum_cents("balance_before").alias("__bal_cents"),
-        F.count("balance_before").alias("__n_bal"),
+        count_money("balance_before").alias("__n_bal"),
         F.count_distinct("merchant").alias("unique_merchants"),
         _fraud_count().alias("fraud_count"),
     )

@@ -20,7 +20,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -257,15 +257,42 @@ TOP_COLUMNS = ["transaction_id", "customer_id", "amount", "transaction_type", "p
                "transaction_date", "transaction_time"]
 
 
+def lowest_scores(flagged_rows: DataFrame, n: int) -> DataFrame:
+    """The ``n`` lowest-scored flagged rows with their ``position`` from 1, in order; ties by id."""
+    order = [F.col("anomaly_score").asc(), F.col(KEY).asc_nulls_last()]
+    rows = flagged_rows.where(F.col("anomaly_label") == -1).orderBy(*order).limit(n)
+    return rows.withColumn("position", F.row_number().over(Window.orderBy(*order)))  # n rows
+
+
 def top_anomalies(flagged_rows: DataFrame, n: int = 50, prefix: str = "") -> DataFrame:
     """The ``n`` lowest-scored flagged rows (ties by id), score rounded to 4 places.
 
     Row columns are read as ``prefix + name`` (the key as it is).
     """
-    rows = (flagged_rows.where(F.col("anomaly_label") == -1)
-            .orderBy(F.col("anomaly_score").asc(), F.col(KEY).asc_nulls_last()).limit(n))
+    rows = lowest_scores(flagged_rows, n)
 
     def col(c):
         return F.col(c if c == KEY else prefix + c).alias(c)
-    return rows.select(*[col(c) for c in TOP_COLUMNS], F.round(F.col("anomaly_score"), 4).alias("anomaly_score"),
-                       col("is_fraud"))
+    return rows.orderBy("position").select(
+        *[col(c) for c in TOP_COLUMNS], F.round(F.col("anomaly_score"), 4).alias("anomaly_score"), col("is_fraud"))
+
+
+REPORT_SCHEMA = ("section string, position int, total_transactions bigint, total_anomalies bigint, "
+                 "anomaly_percentage double, bin_start double, bin_end double, count bigint, transaction_id string, "
+                 "customer_id int, amount double, transaction_type string, payment_method string, location string, "
+                 "transaction_date string, transaction_time string, anomaly_score double, is_fraud int")
+
+
+def anomaly_report(flagged_rows: DataFrame, n: int = 50, prefix: str = "") -> DataFrame:
+    """Summary, histogram and the ``n`` most anomalous rows in one table, by section and position."""
+    top = lowest_scores(flagged_rows, n)
+    sections = [
+        anomaly_summary(flagged_rows).select(F.lit("summary").alias("section"), F.lit(1).alias("position"), "*"),
+        score_histogram(flagged_rows).select(F.lit("histogram").alias("section"), (F.col("bin") + 1).alias("position"),
+                                             "bin_start", "bin_end", "count"),
+        top.select(F.lit("top").alias("section"), "position",
+                   *[F.col(c if c == KEY else prefix + c).alias(c) for c in [*TOP_COLUMNS, "is_fraud"]],
+                   F.round("anomaly_score", 4).alias("anomaly_score")),
+    ]
+    whole = sections[0].unionByName(sections[1], allowMissingColumns=True).unionByName(sections[2], allowMissingColumns=True)
+    return whole.select(*[F.col(name).cast(kind).alias(name) for name, kind in map(str.split, REPORT_SCHEMA.split(", "))])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.utils import AnalysisException
 
 from fraudlens.operators import aggregates as agg
 from fraudlens.operators import isolation_forest as iso
@@ -64,6 +65,15 @@ def detect_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     return flagged.select(KEY, "anomaly_score", "anomaly_label")
 
 
+def forest_anomaly_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The anomaly view of the scores that ``detect_anomalies`` stored: summary, histogram and top fifty."""
+    try:
+        scores = spark.read.parquet(f"{output_home(spark, data_dir, 'detect_anomalies')}/scores")
+    except AnalysisException:
+        raise FileNotFoundError("no anomaly scores: run detect_anomalies first") from None
+    return iso.anomaly_report(scores, prefix="row_")
+
+
 def anomaly_model(spark: SparkSession, data_dir: str) -> iso.IsolationForestModel:
     """The forest that ``detect_anomalies`` saved for ``data_dir``."""
     home = model_home(spark, data_dir, "anomaly")

@@ -14,13 +14,15 @@ from pyspark.sql.utils import AnalysisException
 from fraudlens.functions.rounding import percent_text
 from fraudlens.operators import classification as clf
 from fraudlens.operators.decision import prediction, risk_level
+from fraudlens.operators.cleaning import labelled
 from fraudlens.operators.encoding import CategoryCodes, fit_category_codes
+from fraudlens.operators.metrics import threshold_report
 from fraudlens.operators.sampling import stratified_sample as draw_sample
 from fraudlens.operators.sampling import stratified_split as split_rows
 from fraudlens.plans.common import clean_transactions, labelled_transactions, model_home, stored
+from fraudlens.plans.ingest import clean_export
 from fraudlens.plans.sql_parts import CLEAN_CTE
 from fraudlens.schema import CATEGORY_COLUMNS, KEY, LABEL, MODEL_NAMES
-from fraudlens.session import fresh_dir
 from fraudlens.sources.requests import parse_requests
 from fraudlens.sources.tables import read_table, read_transactions, write_report
 
@@ -112,17 +114,53 @@ def train_fraud_classifiers(spark: SparkSession, data_dir: str) -> DataFrame:
     return clf.comparison_frame(spark, models.comparison)
 
 
+def _split_matrix(spark: SparkSession, data_dir: str, models: clf.FraudModels) -> DataFrame:
+    """The feature matrix of the feed under the saved codes, split as it was for training."""
+    matrix = stored(clf.fraud_feature_matrix(labelled_transactions(spark, data_dir), models.codes), "features")
+    return split_rows(matrix)
+
+
 def model_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved fraud models, evaluated without refitting on the held-out rows of the feed."""
     models = fraud_models(spark, data_dir)
-    matrix = stored(clf.fraud_feature_matrix(labelled_transactions(spark, data_dir), models.codes), "features")
-    split = split_rows(matrix)
+    split = _split_matrix(spark, data_dir, models)
     train = draw_sample(split.where("split = 'train'"), MAX_TRAIN_ROWS)
     return clf.comparison_frame(spark, clf.evaluate(models, train, split.where("split = 'test'")))
 
 
+EVALUATION_SCHEMA = ("model string, row_set string, rows bigint, tn bigint, fp bigint, fn bigint, tp bigint, "
+                     "accuracy double, precision double, recall double, f1 double, roc_auc double")
+
+
+def evaluate_saved_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The saved fraud models on the held-out rows of the feed and on newly exported labelled
+    rows, side by side: whether they still hold.  Nothing is refitted."""
+    models = fraud_models(spark, data_dir)
+    row_sets = {
+        "held_out": _split_matrix(spark, data_dir, models).where("split = 'test'"),
+        "new_exports": stored(clf.fraud_feature_matrix(labelled(clean_export(spark, data_dir)), models.codes), "features"),
+    }
+    names = [c.split()[0] for c in EVALUATION_SCHEMA.split(", ")]
+    found = [{**row, "row_set": name, "rows": row["test_rows"]} for name, rows in row_sets.items()
+             for row in clf.evaluate(models, rows, rows)]
+    return spark.createDataFrame([tuple(row[c] for c in names) for row in found], EVALUATION_SCHEMA)
+
+
+def fraud_threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frauds caught and false alarms of each saved model on the held-out rows, at every
+    threshold from 0 to 100 percent.  All models score a row in the same pass."""
+    models = fraud_models(spark, data_dir)
+    rows = _split_matrix(spark, data_dir, models).where("split = 'test'")
+    scores = []
+    for name in models.models:
+        column = f"score_{len(scores)}"
+        rows = models.score(rows, name).withColumnRenamed("fraud_probability", column).drop("model_fraud")
+        scores.append(F.struct(F.lit(name).alias("model"), F.col(column).alias("fraud_probability")))
+    return threshold_report(rows.select(LABEL, "amount", F.inline(F.array(*scores))))
+
+
 def _fit_one(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    out = fresh_dir(spark, name.lower().replace(" ", "_"))
+    out = model_home(spark, data_dir, name.lower().replace(" ", "_"))
     rows = labelled_transactions(spark, data_dir)
     codes, train, test = clf.prepare_training(rows, f"{out}/matrix")
     models = clf.train_models(draw_sample(train, MAX_TRAIN_ROWS), codes, [name])

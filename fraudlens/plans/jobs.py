@@ -42,16 +42,21 @@ def prepare(spark: SparkSession, raw: DataFrame, out: str, with_sample: bool = T
     """
     write_parquet(deduplicate(raw.select(*TRANSACTION_COLUMNS)), f"{out}/clean")
     clean = spark.read.parquet(f"{out}/clean")
+    write_reports(clean, out)
+    if with_sample:
+        write_parquet(stratified_sample(clean, sample_target, seed), f"{out}/sample")
+    return clean
+
+
+def write_reports(clean: DataFrame, out: str) -> None:
+    """Write the summary, breakdowns, trends and customer profiles of a clean table below ``out``."""
     write_report(agg.summary(clean), f"{out}/summary")
     report = stored(agg.fraud_report(clean), "fraud-report")  # one pass over the table for all six
     for name, section in REPORTS.items():
         write_report(agg.report_section(report, section), f"{out}/{name}")
     profiles = agg.customer_profiles(clean)
     write_parquet(profiles, f"{out}/customer_profiles")
-    write_csv(spark.read.parquet(f"{out}/customer_profiles"), f"{out}/customer_profiles_csv")
-    if with_sample:
-        write_parquet(stratified_sample(clean, sample_target, seed), f"{out}/sample")
-    return clean
+    write_csv(clean.sparkSession.read.parquet(f"{out}/customer_profiles"), f"{out}/customer_profiles_csv")
 
 
 def prepare_transactions(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -40,20 +40,21 @@ def read_transactions_csv(spark: SparkSession, path: str) -> DataFrame:
             .option("enforceSchema", True).schema(TRANSACTION_SCHEMA).csv(path))
 
 
-def read_profiles_any(spark: SparkSession, *paths: str) -> DataFrame:
-    """Profiles from the first readable location: Parquet, else a header CSV."""
-    errors = []
-    for path in paths:
+def read_first_profiles(spark: SparkSession, sources: dict[str, str]) -> tuple[str, DataFrame]:
+    """The profiles of the first source that exists, and its name.
+
+    ``sources`` gives each name its path in order of preference: header CSV files if it
+    ends in ``csv``, else a Parquet table.  Columns are found by name, whatever their
+    order; CSV cells that aren't numbers are null.
+    """
+    for name, path in sources.items():
         try:
-            if path.endswith(".csv") or path.endswith("_csv"):
-                df = spark.read.option("header", True).schema(PROFILE_SCHEMA).csv(path)
-            else:
-                df = spark.read.parquet(path)
-            df.schema  # resolves the path now
-            return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in PROFILE_SCHEMA.fields])
-        except AnalysisException as exc:  # missing or unreadable: the next location is tried
-            errors.append(f"{path}: {exc.__class__.__name__}")
-    raise FileNotFoundError("no profile table found: " + "; ".join(errors))
+            is_csv = path.rstrip("/").endswith("csv")
+            found = spark.read.option("header", True).csv(path) if is_csv else spark.read.parquet(path)
+        except AnalysisException:  # no such path: the next source is tried
+            continue
+        return name, found.select([found[f"`{f.name}`"].try_cast(f.dataType).alias(f.name) for f in PROFILE_SCHEMA.fields])
+    raise FileNotFoundError("no profile table found: " + ", ".join(sources.values()))
 
 
 def write_parquet(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:

@@ -2,12 +2,13 @@
 
 import os
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from fraudlens.functions.rounding import rounded_ratio
-from fraudlens.sources.tables import (read_profiles_any, read_report, read_transactions_csv, write_csv,
+from fraudlens.sources.tables import (read_first_profiles, read_report, read_transactions_csv, write_csv,
                                       write_parquet, write_report)
 
 
@@ -25,12 +26,17 @@ def test_header_csv_binds_by_position(spark, tmp_path):
     assert rows["TXN2"]["merchant"] is None
 
 
-def test_profiles_fall_back_to_csv(spark, tmp_path, odd_dir):
+def test_profiles_come_from_the_first_source_that_exists_by_column_name(spark, tmp_path, odd_dir):
     profiles = spark.read.parquet(os.path.join(odd_dir, "cust_profiles.parquet"))
-    csv_path = write_csv(profiles, str(tmp_path / "profiles_csv"))
-    got = read_profiles_any(spark, str(tmp_path / "missing.parquet"), csv_path)
-    assert got.count() == profiles.count()
-    assert got.schema["transaction_count"].dataType.simpleString() == "bigint"
+    backwards = profiles.select(*reversed(profiles.columns))
+    sources = {"table": str(tmp_path / "missing.parquet"), "csv": write_csv(backwards, str(tmp_path / "profiles_csv")),
+               "export": os.path.join(odd_dir, "cust_profiles.parquet")}
+    name, found = read_first_profiles(spark, sources)
+    assert name == "csv" and found.schema.simpleString() == profiles.schema.simpleString()
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, profiles.collect()))
+    assert read_first_profiles(spark, {**sources, "csv": str(tmp_path / "no.csv")})[0] == "export"
+    with pytest.raises(FileNotFoundError):
+        read_first_profiles(spark, {"table": sources["table"]})
 
 
 def test_report_and_table_round_trip(spark, tmp_path, odd_dir):

@@ -1,11 +1,13 @@
 """Metrics on hand-made scored rows, checked against brute-force definitions."""
 
 import itertools
+import math
 import random
+from decimal import Decimal
 
 from fraudlens.operators.decision import risk_decision
 from fraudlens.operators.metrics import (approx_roc_auc, classification_metrics, confusion_counts,
-                                         metrics_from_counts, roc_auc, roc_auc_value)
+                                         metrics_from_counts, roc_auc, roc_auc_value, threshold_report)
 
 
 def _counts_frame(spark, tn, fp, fn, tp):
@@ -85,3 +87,26 @@ def test_exact_auc_with_many_small_buckets(spark):
     from fraudlens.operators.metrics import roc_auc_parts
     two_u, p, n = roc_auc_parts(df, rows_per_bucket=7)
     assert abs(two_u / (2.0 * p * n) - _brute_auc(pairs)) < 1e-12
+
+
+def test_threshold_report_matches_a_plain_count(spark):
+    """Probabilities on a threshold, next to one and at both ends; odd labels and amounts."""
+    rng = random.Random(4)
+    scores = [t / 100 for t in range(101)] + [math.nextafter(t / 100, 2) for t in range(100)] + [rng.random() for _ in range(200)] + [None]
+    rows = [(model, p, rng.choice([0, 0, 1, None, -1]), rng.choice([None, 0.1, 2.55, 1e6]))
+            for model in ("a", "b") for p in scores] + [("clean", 0.0, 0, 1.0)]
+    found = {(r["model"], r["threshold_pct"]): r for r in threshold_report(
+        spark.createDataFrame(rows, "model string, fraud_probability double, is_fraud int, amount double")).collect()}
+    assert len(found) == 3 * 101
+    for (model, t), r in found.items():
+        own = [(p is not None and p > t / 100, y, amount) for m, p, y, amount in rows if m == model]
+        tp, fp = own_count(own, True, 1), own_count(own, True, 0)
+        fn, tn = own_count(own, False, 1), own_count(own, False, 0)
+        assert (r["tn"], r["fp"], r["fn"], r["tp"]) == (tn, fp, fn, tp)
+        assert abs(r["precision"] - (tp / (tp + fp) if tp else 0)) <= 0.5001e-4
+        assert abs(r["recall"] - (tp / (tp + fn) if tp else 0)) <= 0.5001e-4
+        assert r["caught_amount"] == float(sum(Decimal(str(a)) for flagged, y, a in own if flagged and y == 1 and a is not None))
+
+
+def own_count(rows, flagged, label):
+    return sum(f == flagged and y == label for f, y, _ in rows)

@@ -1,9 +1,12 @@
 """Inputs that are rare in the tables: ties, repeats, stray quotes, huge amounts, bad JSON."""
 
+from decimal import Decimal
+
 import pytest
 from pyspark.sql import functions as F
 
 from fraudlens.functions.rounding import sum_money
+from fraudlens.operators.aggregates import summary
 from fraudlens.operators.isolation_forest import anomaly_summary
 from fraudlens.operators.quantile import kth_values
 from fraudlens.operators.sampling import sample_rows
@@ -34,9 +37,14 @@ def test_stray_and_many_quotes_in_export_lines(spark):
     assert (second["transaction_id"], second["transaction_time"]) == ("T2", "x")
 
 
-def test_huge_amount_counts_as_missing(spark):
+def test_huge_amounts_are_summed_exactly(spark):
     df = spark.createDataFrame([(1e25,), (2.5,), (None,)], "amount double")
-    assert float(df.agg(sum_money("amount")).first()[0]) == 2.5
+    assert df.agg(sum_money("amount")).first()[0] == Decimal("10000000000000000000000002.50")
+    # No decimal holds the last two: they are neither summed nor counted.
+    rows = [(amount, 1, 0) for amount in (1e20, 10.0, 20.0, None, 1e200, float("inf"))]
+    row = summary(spark.createDataFrame(rows, "amount double, customer_id int, is_fraud int")).first()
+    assert row["total_transaction_value"] == 1e20 + 30
+    assert row["average_transaction_amount"] == pytest.approx(1e20 / 3)
 
 
 def test_summary_scaled_to_a_huge_population(spark):

@@ -16,24 +16,26 @@ from fraudlens.plans.segments import own_customer_segments
 from fraudlens.schema import ANOMALY_FEATURES
 
 
+def score_both(rows: DataFrame, models: clf.FraudModels, forest: iso.IsolationForestModel, keep: list[str]) -> DataFrame:
+    """The columns ``keep`` (as ``row_<name>``), the best classifier's ``fraud_probability`` and the
+    forest's ``anomaly_score``: both score a row in the same pass over the same features."""
+    kept = {f"row_{c}": F.col(c) for c in keep}  # features replace nulls under the columns' own names
+    rated = models.score(clf.codes_and_features(models, rows.withColumns(kept)), models.best)
+    rated = rated.select(*kept, "fraud_probability", *[F.col(c).cast("double").alias(c) for c in ANOMALY_FEATURES])
+    scored = forest.raw_scores(forest.scaled(rated), [*kept, "fraud_probability"])
+    return scored.withColumn("anomaly_score", F.col("raw") - F.lit(forest.offset)).drop("raw")
+
+
 def count_risks(clean: DataFrame, models: clf.FraudModels, forest: iso.IsolationForestModel) -> DataFrame:
     """Per customer: transactions, their value, labelled frauds, anomalies and high-risk ones.
-
-    The best classifier and the forest score a row in the same pass over the same
-    features, and the counts are combined before the shuffle.
-    """
-    own = {"row_customer": "customer_id", "row_amount": "amount", "row_fraud": "is_fraud"}
-    features = clf.codes_and_features(models, clean.withColumns({name: F.col(c) for name, c in own.items()}))
-    rated = models.score(features, models.best).withColumn("high_risk", risk_level(F.col("fraud_probability")) == "High")
-    keep = [*own, "high_risk"]
-    rated = rated.select(*keep, *[F.col(c).cast("double").alias(c) for c in ANOMALY_FEATURES])
-    scored = forest.raw_scores(forest.scaled(rated), keep)
-    return scored.groupBy(F.col("row_customer").alias("customer_id")).agg(
+    The counts are combined before the shuffle."""
+    scored = score_both(clean, models, forest, ["customer_id", "amount", "is_fraud"])
+    return scored.groupBy(F.col("row_customer_id").alias("customer_id")).agg(
         F.count(F.lit(1)).alias("transaction_count"),
         sum_money("row_amount").cast("double").alias("total_transaction_amount"),
-        F.count_if(F.col("row_fraud") == 1).alias("fraud_count"),
-        F.count_if(F.col("raw") - F.lit(forest.offset) < 0).alias("anomaly_count"),
-        F.count_if("high_risk").alias("high_risk_count"))
+        F.count_if(F.col("row_is_fraud") == 1).alias("fraud_count"),
+        F.count_if(F.col("anomaly_score") < 0).alias("anomaly_count"),
+        F.count_if(risk_level(F.col("fraud_probability")) == "High").alias("high_risk_count"))
 
 
 def customer_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,10 +1,8 @@
 """Continuous scoring of prediction requests with Structured Streaming.
 
-Requests arrive as Parquet files of raw rows; each row is parsed, featurised
-and scored with the saved models exactly as in the batch job (a stateless
-projection, so late rows need no watermark).  Results are appended to a
-Parquet table; the checkpoint and the sink's commit log make restarts neither
-lose nor repeat a result.
+Requests arrive as Parquet files of raw rows.  Each micro-batch is read and parsed
+once, scored with the saved models exactly as in the batch job and appended to a
+Parquet table.  No row depends on others, so late rows need no watermark.
 """
 
 from __future__ import annotations
@@ -15,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from fraudlens.operators.classification import FraudModels
 from fraudlens.plans.fraud import score_requests
 from fraudlens.sources.requests import parse_requests
+from fraudlens.streaming.batches import start_batches, write_batch
 
 REQUEST_SCHEMA = ("request_id bigint, sent_at timestamp, received_at timestamp, model string, body string")
 
@@ -30,16 +29,16 @@ def request_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 def start_request_scoring(spark: SparkSession, models: FraudModels, path: str, out: str, checkpoint: str,
                           available_now: bool = True) -> StreamingQuery:
     """Start scoring requests landing under ``path`` into the Parquet table at ``out``."""
-    scored = score_requests(models, parse_requests(request_stream(spark, path)))
-    writer = (scored.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.start(out)
+    def score(requests: DataFrame, batch: int) -> None:
+        parsed = parse_requests(requests).persist()  # shared by all models
+        try:
+            write_batch(score_requests(models, parsed), out, batch)
+        finally:
+            parsed.unpersist()
+
+    return start_batches(request_stream(spark, path), score, checkpoint, available_now)
 
 
 def score_available(spark: SparkSession, models: FraudModels, path: str, out: str, checkpoint: str) -> None:
-    """Score every request file that has landed so far, then stop."""
-    query = start_request_scoring(spark, models, path, out, checkpoint, available_now=True)
-    query.awaitTermination()
-    if query.exception():
-        raise query.exception()
+    """Score every request file that has landed so far, then stop; a failed stream raises its error."""
+    start_request_scoring(spark, models, path, out, checkpoint).awaitTermination()

@@ -5,8 +5,9 @@ import os
 from pyspark.sql import functions as F
 
 from fraudlens.plans.fraud import score_requests
-from fraudlens.sources.csv_export import parse_lines
+from fraudlens.sources.csv_export import parse_lines, read_export_lines
 from fraudlens.sources.requests import parse_requests
+from fraudlens.streaming.batches import read_batches
 from fraudlens.streaming.csv_stream import ingest_available
 from fraudlens.streaming.request_stream import score_available
 
@@ -46,13 +47,27 @@ def test_csv_stream_equals_batch_across_restart(spark, tmp_path):
         _land(root, name, files[name])
     ingest_available(spark, f"{root}/*/*/*.csv", root, out, cp)
     ingest_available(spark, f"{root}/*/*/*.csv", root, out, cp)  # nothing new: nothing repeated
-    got = spark.read.parquet(out)
-    lines = [(f"exports/2025-03-10/{n}", k + 1, line) for n in names for k, line in enumerate(files[n] + [""])]
+    got = read_batches(spark, out)
+    lines = [(f"exports/2025-03-10/{n}", k + 1, line) for n in names for k, line in enumerate(files[n])]
     want = parse_lines(spark.createDataFrame(lines, "source_file string, line_no int, line string"))
     assert got.count() == want.count() == got.select("source_file", "line_no").distinct().count()
     assert sorted(map(tuple, got.collect()), key=repr) == sorted(map(tuple, want.collect()), key=repr)
 
 
+def test_a_file_in_several_blocks_streams_as_the_batch_reads_it(spark, tmp_path):
+    root, out = str(tmp_path / "landing"), str(tmp_path / "table")
+    _land(root, "large.csv", [line for i in range(60) for line in _export(i)])  # made-up lines, headers among them
+    _land(root, "small.csv", _export(99))
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "4096")
+    try:
+        ingest_available(spark, f"{root}/*/*/*.csv", root, out, str(tmp_path / "cp"))
+        want = parse_lines(read_export_lines(spark, root)).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted(map(repr, read_batches(spark, out).collect())) == sorted(map(repr, want)) and len(want) > 350
+
+
 def test_request_stream_equals_batch(spark, tmp_path, fraud_bundle, sf001):
     models, _ = fraud_bundle
     raw = spark.read.parquet(os.path.join(sf001, "predict_requests.parquet"))
@@ -63,7 +78,7 @@ def test_request_stream_equals_batch(spark, tmp_path, fraud_bundle, sf001):
     score_available(spark, models, f"{landing}/*", out, cp)
     second.write.parquet(f"{landing}/b")
     score_available(spark, models, f"{landing}/*", out, cp)
-    got = spark.read.parquet(out)
+    got = read_batches(spark, out)
     want = score_requests(models, parse_requests(raw))
     assert got.count() == raw.count()
     assert got.select("request_id", "received_at").distinct().count() == got.count() - \

@@ -31,7 +31,7 @@ def data_tag(data_dir: str) -> str:
 
 
 # Bumped whenever the saved layout of a model bundle changes.
-MODEL_LAYOUT = "v2"
+MODEL_LAYOUT = "v3"
 
 
 def model_home(spark: SparkSession, data_dir: str, kind: str) -> str:

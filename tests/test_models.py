@@ -5,8 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from fraudlens.operators import isolation_forest as iso
+from fraudlens.operators import kmeans
 from fraudlens.operators import segmentation as seg
 from fraudlens.operators.encoding import StandardScaler
+from fraudlens.operators.kmeans import fit_kmeans
 from fraudlens.schema import ANOMALY_FEATURES, PROFILE_MEASURES, SEGMENT_BALANCE, SEGMENT_RISK, SEGMENT_STANDARD, SEGMENT_VIP
 
 
@@ -18,13 +20,32 @@ def test_kmeans_recovers_separated_blobs(spark):
         for _ in range(40):
             rows.append((c, *map(float, centre + rng.normal(0, 0.3, 6))))
     df = spark.createDataFrame(rows, "blob int, " + ", ".join(f"{m} double" for m in PROFILE_MEASURES))
-    model, _ = seg.fit_kmeans(df, 4, restarts=3)
-    assigned = seg.assign_clusters(df, model)
+    centres, _ = fit_kmeans(df, [4], PROFILE_MEASURES, restarts=3)[4]
+    assigned = seg.assign_clusters(df, centres)
     pairs = assigned.groupBy("blob").agg(F.countDistinct("cluster").alias("n"), F.first("cluster").alias("c")).collect()
     assert all(r["n"] == 1 for r in pairs)
     assert len({r["c"] for r in pairs}) == 4
 
 
+def test_all_k_share_their_passes_and_end_at_the_means(spark, monkeypatch):
+    """Starts refined on few rows must still settle on all rows; repeated rows and few distinct ones too."""
+    monkeypatch.setattr(kmeans, "START_SAMPLE", 50)
+    x = np.random.default_rng(2).normal(0, 1, (600, 2)).round(2)
+    df = spark.createDataFrame(x.tolist(), "a double, b double").repartition(5)
+    fits = kmeans.fit_kmeans(df, [2, 5], ["a", "b"], restarts=4)
+    for k, (centres, inertia) in fits.items():
+        nearest, distances = kmeans.assign(x, centres)
+        assert inertia == pytest.approx(distances.sum()) and len(centres) == k
+        for c in range(k):
+            assert np.abs(x[nearest == c].mean(axis=0) - centres[c]).max() <= 1e-4
+        found = df.withColumn("cluster", kmeans.nearest_centre(centres, ["a", "b"])).collect()
+        assert [r["cluster"] for r in found] == kmeans.assign(np.array([[r["a"], r["b"]] for r in found]), centres)[0].tolist()
+    assert fits[5][1] < fits[2][1]
+    same = spark.createDataFrame([(1.0, 1.0)] * 5 + [(2.0, 2.0)], "a double, b double")
+    assert kmeans.fit_kmeans(same, [4], ["a", "b"], restarts=2)[4][1] == 0
+    assert kmeans.fit_kmeans(same.limit(0), [3], ["a", "b"], restarts=2)[3][1] == 0
+
+
 def test_label_cascade_known_case():
     rows = [{"cluster_id": 0, "average_transaction_amount": 3219.71, "fraud_count": 4.97, "average_balance_before": 74348.17},
             {"cluster_id": 1, "average_transaction_amount": 26346.13, "fraud_count": 7.89, "average_balance_before": 75970.43},

@@ -28,6 +28,8 @@ PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?
 WIDE_SPACE = np.isin(np.arange(256), [0xC2, 0xE1, 0xE2, 0xE3])
 
 ENCODED = "{id} long, ids array<int>"
+CHUNK_BYTES = 6 << 20  # text whose words are cut and put back at once
+KNOWN_WORDS = 200_000  # words that a task remembers the ids of
 
 
 def read_ranks(path: str) -> bytes:
@@ -108,7 +110,7 @@ def encode(docs: DataFrame, ranks: bytes, id: str = "doc_id", text: str = "text"
     rows = docs.select(docs[f"`{id}`"].cast("long").alias("id"), docs[f"`{text}`"].alias("text"))
 
     def texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, part in bt.chunks(batches):
+        for chunk, part in bt.chunks(batches, size=CHUNK_BYTES):
             counts, which, _, hashes = cut_pieces(part.column("text"))
             yield pa.RecordBatch.from_pydict({
                 "chunk": [chunk], "row_ids": bt.lists(part.column("id"), [len(part)]),
@@ -116,7 +118,7 @@ def encode(docs: DataFrame, ranks: bytes, id: str = "doc_id", text: str = "text"
                 "n_words": [len(hashes)], "buckets": [pack_numbers(bt.bucket(hashes, n_buckets))]})
 
     def words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk, part in bt.chunks(batches):
+        for chunk, part in bt.chunks(batches, size=CHUNK_BYTES):
             _, _, found, hashes = cut_pieces(part.column("text"))
             of = bt.bucket(hashes, n_buckets)
             order = np.argsort(of, kind="stable")
@@ -129,8 +131,10 @@ def encode(docs: DataFrame, ranks: bytes, id: str = "doc_id", text: str = "text"
 
     def encode_words(group: pa.Table) -> pa.Table:
         bpe, known, rows = encoding(ranks), {}, []
-        for row in group.to_pylist():
+        for row in (group.slice(i, 1).to_pylist()[0] for i in range(len(group))):
             ends = np.append(0, np.cumsum(unpack_numbers(row["lengths"], row["n"])))
+            if len(known) > KNOWN_WORDS:
+                known.clear()
             run = pa.decompress(row["words"], int(ends[-1]), codec="zstd", asbytes=True)
             ids = []
             for a, b in zip(ends.tolist(), ends[1:].tolist()):

@@ -141,17 +141,33 @@ def lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
 
 def chunks(batches: Iterator[pa.RecordBatch], text: str = "text",
            size: int = 16 << 20) -> Iterator[tuple[int, pa.RecordBatch]]:
-    """Cut the batches of a task into runs of whole rows with about ``size`` bytes
-    of text, each with a number of its own.  A stored table gives the same chunks
-    each time it is read in a session."""
+    """Cut the rows of a task into runs with about ``size`` bytes of text, each with a
+    number of its own.  The cuts depend on the texts alone, not on where Arrow batches
+    end, so a stored table gives the same chunks each time it is read in a session,
+    whichever columns are read with the text."""
     from pyspark import TaskContext
 
-    number_of = (TaskContext.get().partitionId() if TaskContext.get() else 0) << 32
+    number = (TaskContext.get().partitionId() if TaskContext.get() else 0) << 32
+    parts, held = [], 0  # of the chunk that the next rows go on with
+
+    def whole() -> pa.RecordBatch:
+        return parts[0] if len(parts) == 1 else pa.Table.from_batches(parts).combine_chunks().to_batches()[0]
+
     for batch in batches:
         _, offsets = text_bytes(batch.column(text))
-        for first, last in slices(offsets, size):
-            yield number_of, batch.slice(first, last - first)
-            number_of += 1
+        first = 0
+        while first < len(batch):
+            last = int(np.searchsorted(offsets, offsets[first] + size - held, side="right")) - 1
+            last = min(len(batch), last if parts else max(first + 1, last))
+            if last > first:
+                parts.append(batch.slice(first, last - first))
+                held += int(offsets[last] - offsets[first])
+                first = last
+            if first < len(batch):
+                yield number, whole()
+                number, parts, held = number + 1, [], 0
+    if parts:
+        yield number, whole()
 
 
 def buckets_of(spark) -> int:

@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from llm import byte_bpe, lm_score, minhash, packing, quality_rules, repeats, sharding
 
@@ -70,6 +71,29 @@ def test_byte_bpe_equals_the_library_and_decodes_to_the_text(docs, texts):
         assert bytes(found[i]["decoded"]) == (text or "").encode()
 
 
+@pytest.mark.parametrize("limit", [2_000, 40_000])
+def test_small_arrow_batches_change_nothing(spark, tmp_path, texts, limit, monkeypatch):
+    """Passes that read different columns get batches that end elsewhere; the made-up column is wide."""
+    monkeypatch.setattr(byte_bpe, "CHUNK_BYTES", 10_000)
+    path, setting = str(tmp_path / "docs"), "spark.sql.execution.arrow.maxBytesPerBatch"
+    rows = [(i, t, "wide" * (i % 7) * 100) for i, t in texts.items()]
+    spark.createDataFrame(rows, "doc_id long, text string, extra string").coalesce(1).write.parquet(path)
+    docs, part = spark.read.parquet(path), F.col("doc_id") % 10
+    ranks = byte_bpe.read_ranks(os.path.join(VOCABULARY, "byte_bpe_50k.tiktoken"))
+
+    def results():
+        return (sorted((r["doc"]["doc_id"], bytes(r["kept"])) for r in repeats.remove_repeats(docs).collect()),
+                sorted((r["doc_id"], r["ids"]) for r in byte_bpe.encode(docs, ranks).collect()),
+                sorted((r["doc_id"], round(r["score"], 6)) for r in lm_score.score(docs, part).collect()))
+
+    whole, before = results(), spark.conf.get(setting)
+    try:
+        spark.conf.set(setting, limit)
+        assert results() == whole
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_packing_puts_each_token_in_one_place(docs, texts):
     vocabulary = packing.read_vocabulary(os.path.join(VOCABULARY, "word_bpe_49k.json"))
     pieces = sorted(packing.pack(docs, vocabulary).collect(), key=lambda r: (r["doc_id"], r["start"]))

@@ -25,7 +25,8 @@ from pyspark.sql import functions as F
 from fraudlens.sources.tables import read_table
 from llm import bytestext as bt
 
-TAG = re.compile(r"""<!--.*?(?:--!?>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*)>|<[!?/][^>]*>""", re.S)
+# Outside of quotes a tag holds no further "<", so a page full of unclosed tags is read once.
+TAG = re.compile(r"""<!--.*?(?:--!?>|\Z)|<(/?)([a-zA-Z][^\s/<>]*)((?:[^<>"']|"[^"]*"|'[^']*')*+)>|<[!?/][^<>]*>""", re.S)
 NAME = re.compile(r"""(?:^|\s)(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
 PART = re.compile(r"[A-Za-z]+")
 
@@ -76,8 +77,9 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str, float]]:
                     del path[depth:]
                     break
         elif tag in RAW:
-            end = re.compile(rf"</{re.escape(tag)}\b[^>]*>", re.I).search(page, at)
-            at = end.end() if end else size
+            closing = re.compile(rf"</{re.escape(tag)}\b", re.I).search(page, at)
+            end = page.find(">", closing.end()) if closing else -1
+            at = end + 1 if end >= 0 else size
         elif tag not in VOID:
             if tag == "body":
                 path.clear()

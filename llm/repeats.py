@@ -190,7 +190,16 @@ def count_before(flags: np.ndarray) -> np.ndarray:
     return out
 
 
-def remove_spans(column: pa.Array, state: np.ndarray, partly: list[bytes], counted: np.ndarray) -> dict[str, pa.Array]:
+def whole_characters(data: np.ndarray, removed: np.ndarray) -> np.ndarray:
+    """Remove the rest of each UTF-8 character that has a removed byte."""
+    character = np.cumsum((data & 0xC0) != 0x80)
+    gone = np.zeros(len(data) + 1, bool)
+    gone[character[removed]] = True
+    return gone[character]
+
+
+def remove_spans(column: pa.Array, state: np.ndarray, partly: list[bytes], counted: np.ndarray,
+                 characters: bool = False) -> dict[str, pa.Array]:
     """Cut the bytes of repeated windows out of every text.  ``counted`` tells which of the
     distinct crowded windows repeat, in order of their hashes."""
     data, offsets = bt.text_bytes(column)
@@ -211,6 +220,8 @@ def remove_spans(column: pa.Array, state: np.ndarray, partly: list[bytes], count
         marks[windows] += 1
         marks[windows + LENGTH] -= 1
     removed = np.cumsum(marks, dtype=np.int32)[:len(data)] > 0
+    if characters:
+        removed = whole_characters(data, removed)
     begins = removed.copy()
     begins[1:] &= ~removed[:-1]
     filled = offsets[:-1][np.diff(offsets) > 0]
@@ -221,8 +232,9 @@ def remove_spans(column: pa.Array, state: np.ndarray, partly: list[bytes], count
             "kept": pa.array([kept[a:b] for a, b in zip(ends, ends[1:])], pa.binary())}
 
 
-def remove_repeats(docs: DataFrame, text: str = "text", crowd: int = CROWD) -> DataFrame:
-    """(doc, n_bytes, n_removed, n_spans, kept) of every row of a stored table."""
+def remove_repeats(docs: DataFrame, text: str = "text", crowd: int = CROWD, characters: bool = False) -> DataFrame:
+    """(doc, n_bytes, n_removed, n_spans, kept) of every row of a stored table.  With
+    ``characters``, one that a cut would split is removed whole, so ``kept`` is text."""
     spark = docs.sparkSession
     n_buckets = bt.buckets_of(spark)
     rows = docs.select(docs[f"`{text}`"].alias("text"), F.struct(*[docs[f"`{c}`"] for c in docs.columns if c != text]).alias("rest"))
@@ -272,7 +284,7 @@ def remove_repeats(docs: DataFrame, text: str = "text", crowd: int = CROWD) -> D
         partly = [x for c in found["partly"].chunks for x in c.flatten().to_pylist()]
         n_shards = int((found["bucket"].to_numpy() < n_buckets).sum())
         state, counted = bt.flat(found["state"][:n_shards]), bt.flat(found["state"][n_shards:])
-        cut = remove_spans(part.column("text"), state, partly, counted.astype(bool))
+        cut = remove_spans(part.column("text"), state, partly, counted.astype(bool), characters)
         return pa.table({"text": part.column("text"), "rest": part.column("rest"), **cut})
 
     spots = stored(rows.select("text").mapInArrow(spot, "bucket int, chunk long, lead array<long>, own array<long>, n array<int>"), "repeat-spots")

@@ -22,25 +22,32 @@ def drop_poor_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return quality_rules.filter_quality(docs)
 
 
+def with_row_keys(docs: DataFrame) -> DataFrame:
+    """Add ``_key``: the id where it is a row's own, else (repeated or null ids) a hash of id
+    and text.  Only equal rows then share a key; of those one is kept."""
+    shared = stored(docs.groupBy("doc_id").count().where("count > 1 or doc_id is null").select(F.col("doc_id").alias("_id")), "shared-ids")
+    if shared.isEmpty():
+        return docs.withColumn("_key", F.col("doc_id").cast("long"))
+    is_shared = F.col("_id").isNotNull() | F.col("doc_id").isNull()
+    keyed = docs.join(shared, F.col("doc_id") == F.col("_id"), "left").withColumn(
+        "_key", F.when(is_shared, F.xxhash64("doc_id", "text")).otherwise(F.col("doc_id").cast("long"))).drop("_id")
+    return stored(keyed.dropDuplicates(["_key"]), "keyed-documents")
+
+
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each near-duplicate group, and one row of each repeated id.
-    Rows without an id can't be told apart and stay."""
-    linked = minhash.link_near_duplicates(docs)
-    gone = linked.where("doc_id != component_id").select("doc_id").distinct()
-    kept = docs.join(gone, "doc_id", "left_anti").select(docs.columns)
-    again = stored(linked.groupBy("doc_id").count().where("count > 1 and doc_id is not null").select("doc_id"), "repeated-ids")
-    if again.isEmpty():
-        return kept
-    return (kept.join(again, "doc_id", "left_anti").select(docs.columns)
-            .unionByName(kept.join(again, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])))
+    """One document of each near-duplicate group.  Rows are judged one by one, so different
+    texts under one id are kept."""
+    keyed = with_row_keys(docs)
+    linked = minhash.link_near_duplicates(keyed, id="_key")
+    gone = linked.where("_key != component_id").select("_key")
+    return keyed.join(gone, "_key", "left_anti").select(docs.columns)
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents without the passages that also occur elsewhere; characters that a cut
     would split go with it."""
-    cut = repeats.remove_repeats(docs)
-    text = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "�", "")
-    new = {"text": F.when(F.col("n_removed") > 0, text).otherwise(F.col("doc.text"))}
+    cut = repeats.remove_repeats(docs, characters=True)
+    new = {"text": F.when(F.col("n_removed") > 0, F.col("kept").cast("string")).otherwise(F.col("doc.text"))}
     if "n_chars" in docs.columns:
         new["n_chars"] = F.char_length(new["text"]).cast(docs.schema["n_chars"].dataType)
     return cut.select(*[new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns])

@@ -2,10 +2,11 @@
 
 Documents with equal texts are linked.  They start dealt out over all shards and
 move, round by round, to the shard that holds most of their neighbours, within
-quotas that keep every shard within its share.  Moves are counted per group and
-shard, so a group may hold any part of the rows; one that is larger than a shard
-stays split.  Unlinked documents then fill each shard to its exact size: row
-counts differ by one at most.  A null text counts as empty.
+quotas that keep every shard within its share.  Groups that are still split then move
+whole into any shard with room, small ones first, until none fits any more.  Moves are
+counted per group and shard, so a group may hold any part of the rows; one that is
+larger than a shard stays dealt out.  Unlinked documents then fill each shard to its
+exact size: row counts differ by one at most.  A null text counts as empty.
 """
 
 from __future__ import annotations
@@ -41,17 +42,49 @@ def quotas(asked: dict[tuple[int, int], int], loads: list[int], most: int) -> di
     return allowed
 
 
+def loads_of(counts: DataFrame, shards: int) -> list[int]:
+    found = {r["shard"]: r["n"] for r in counts.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
+    return [found.get(s, 0) for s in range(shards)]
+
+
+def settle(counts: DataFrame, shards: int, room: list[int], n_parts: int) -> DataFrame:
+    """Move split groups of counts (text_key, shard, n) whole into shards that have room for
+    the rest of them, until no group fits; returns a stored table."""
+    while True:
+        split = counts.groupBy("text_key").agg(
+            F.sum("n").alias("total"), F.map_from_entries(F.collect_list(F.struct("shard", "n"))).alias("held")).where("size(held) > 1")
+        options = [F.struct(F.coalesce(F.col("held")[s], F.lit(0)).alias("n"), F.xxhash64("text_key", F.lit(s)).alias("draw"),
+                            F.lit(s).alias("shard"), F.lit(room[s]).alias("room")) for s in range(shards)]
+        best = F.array_max(F.filter(F.array(*options), lambda x: x["room"] >= F.col("total") - x["n"]))
+        asked = (split.withColumn("best", best).where("best is not null")
+                 .select("text_key", "total", F.col("best.shard").alias("to"), (F.col("total") - F.col("best.n")).alias("need"))
+                 .withColumn("part", F.floor(F.log2("need")).cast("int") * n_parts + F.pmod("text_key", F.lit(n_parts)).cast("int")))
+        asked = stored(asked, "shard-moves")
+        lined = place(asked, "part", [F.col("need"), F.col("text_key")], F.col("need"), "before", ("to",))
+        rooms = F.array(*[F.lit(r) for r in room])
+        moved = stored(lined.where(F.col("before") + F.col("need") <= rooms[F.col("to")]).select(
+            "text_key", F.col("to").alias("shard"), F.col("total").alias("n")), "shard-moved")
+        if moved.isEmpty():
+            return counts
+        before = loads_of(counts, shards)
+        counts = stored(counts.join(moved, "text_key", "left_anti").select("text_key", "shard", "n").unionByName(moved), "shard-counts")
+        room = [r + old - new for r, old, new in zip(room, before, loads_of(counts, shards))]
+
+
 def propagate(counts: DataFrame, shards: int, most: int, n_parts: int) -> DataFrame:
     """Move counts (text_key, shard, n) towards their neighbours; returns a stored table."""
     counts = stored(counts, "shard-counts")
+    large = counts.groupBy("text_key").agg(F.sum("n").alias("n")).where(F.col("n") > most).select("text_key")
+    whole, counts = stored(counts.join(large, "text_key"), "shard-large"), counts.join(large, "text_key", "left_anti")
+    taken = loads_of(whole, shards)
+    counts = stored(counts, "shard-counts")
     for _ in range(ROUNDS):
         moves = stored(propose_moves(counts), "shard-moves").withColumn(
             "part", F.pmod("text_key", F.lit(n_parts)).cast("int"))
         asked = {(r["shard"], r["to"]): r["n"] for r in moves.groupBy("shard", "to").agg(F.sum("n").alias("n")).collect()}
         if not asked:
             break
-        found = {r["shard"]: r["n"] for r in counts.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-        allowed = quotas(asked, [found.get(s, 0) for s in range(shards)], most)
+        allowed = quotas(asked, [a + b for a, b in zip(taken, loads_of(counts, shards))], most)
         quota = F.create_map(*[F.lit(x) for (a, b), n in allowed.items() for x in (a * shards + b, n)])
         lined = place(moves, "part", [F.col("text_key")], F.col("n"), "before", ("shard", "to"))
         moved = (lined.withColumn("n", F.least("n", quota[F.col("shard") * shards + F.col("to")] - F.col("before")))
@@ -61,7 +94,8 @@ def propagate(counts: DataFrame, shards: int, most: int, n_parts: int) -> DataFr
             .unionByName(moved.select("text_key", "shard", (-F.col("n")).alias("n")))
             .unionByName(moved.select("text_key", F.col("to").alias("shard"), "n"))
             .groupBy("text_key", "shard").agg(F.sum("n").alias("n")).where("n > 0"), "shard-counts")
-    return counts
+    room = [most - a - b for a, b in zip(taken, loads_of(counts, shards))]
+    return stored(settle(counts, shards, room, n_parts).unionByName(whole.select("text_key", "shard", "n")), "shard-counts")
 
 
 def assign_shards(docs: DataFrame, shards: int = SHARDS, id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -92,14 +126,14 @@ def assign_shards(docs: DataFrame, shards: int = SHARDS, id: str = "doc_id", tex
     linked = linked.join(held, "text_key").withColumn("shard", F.element_at(
         F.filter("held", lambda x, i: passed(i) > F.col("turn")), 1)["shard"])
 
-    loads = {r["shard"]: r["n"] for r in counts.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-    share = [n_rows // shards + (s < n_rows % shards) for s in sorted(range(shards), key=lambda s: -loads.get(s, 0))]
-    share = dict(zip(sorted(range(shards), key=lambda s: -loads.get(s, 0)), share))
+    loads = loads_of(counts, shards)
+    fullest = sorted(range(shards), key=lambda s: -loads[s])  # these take the rows that are left over
+    share = {s: n_rows // shards + (k < n_rows % shards) for k, s in enumerate(fullest)}
     single = place(rows.join(groups, "text_key", "left_anti"), "part", [F.col("id"), F.col("text_key")], F.lit(1), "turn")
     upto, shard = n_rows - n_linked, F.lit(None).cast("int")
     for s in range(shards):  # the last shard takes the last rows
         shard = F.when(F.col("turn") < upto, F.lit(s)).otherwise(shard)
-        upto -= share[s] - loads.get(s, 0)
+        upto -= share[s] - loads[s]
     columns = ["id", "size", "text_crc32", "text_key", "part", "shard"]
     placed = stored(linked.select(*columns).unionByName(single.withColumn("shard", shard).select(*columns)), "shard-placed")
     return place(placed, "part", [F.col("text_key"), F.col("id")], F.lit(1), "slot", ("shard",)).select(

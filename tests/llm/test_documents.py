@@ -127,6 +127,23 @@ def test_shards_are_even_and_keep_equal_texts_together(docs, texts):
     assert len({r["shard"] for r in rows if texts[r["doc_id"]] == texts[0]}) == 1
 
 
+def test_small_groups_stay_together_beside_a_very_large_one(spark, tmp_path):
+    """Made-up texts: a third of all rows are equal, and there are many pairs and triples."""
+    texts = ["hot"] * 3000 + [f"pair {i % 1500}" for i in range(3000)] + [f"triple {i % 300}" for i in range(900)]
+    texts += [f"own {i}" for i in range(2100)] + [None, ""]
+    path = str(tmp_path / "docs")
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(path)
+    rows = sharding.assign_shards(spark.read.parquet(path), 8).collect()
+    sizes = collections.Counter(r["shard"] for r in rows)
+    assert len(rows) == len(texts) and max(sizes.values()) - min(sizes.values()) <= 1
+    shards = collections.defaultdict(set)
+    for r in rows:
+        text = (texts[r["doc_id"]] or "").encode()
+        assert (r["size"], r["text_crc32"]) == (len(text) + 1, zlib.crc32(text))
+        shards[text].add(r["shard"])
+    assert {text for text, own in shards.items() if len(own) > 1} == {b"hot"}
+
+
 def test_repeats_match_a_plain_search(docs, texts):
     data = {i: (t or "").encode() for i, t in texts.items()}
     seen = collections.Counter(b[k:k + 200] for b in data.values() for k in range(len(b) - 199))

@@ -2,10 +2,11 @@
 
 Each source is a queue of tokens that is served in slots of ``SLOT`` tokens.  The
 queue that is furthest behind its share is served next, so every window holds the
-sources in their proportions to within a slot, and what a window lacks is carried
-to the next one, across tasks too.  Shares are those of the corpus: all queues
-end together.  What is left of the queues at the end of a task is shorter than a
-slot; these ends fill the last windows.  Only the very last window is padded.
+sources in their target proportions to within a slot, and what a window lacks is
+carried to the next one, across tasks too.  A queue that has ended leaves its share to
+the others.  Without targets the shares are those of the corpus: all queues end
+together.  What is left of the queues at the end of a task is shorter than a slot;
+these ends fill the last windows.  Only the very last window is padded.
 
 A null or empty text is one end token; null sources form one queue with "".
 """
@@ -132,16 +133,22 @@ def serve(docs: DataFrame, vocabulary: str) -> DataFrame:
     return docs.mapInArrow(cut, SERVED)
 
 
-def order_slots(pieces: DataFrame, n_parts: int) -> DataFrame:
+def order_slots(pieces: DataFrame, n_parts: int, targets: dict[str, float] | None = None) -> DataFrame:
     """The place of every full slot: the queue furthest behind its share comes first."""
     slots = pieces.where("ids is null and at = 0").select("source", "task", "slot", F.lit(1).alias("one"))
     queued = slots.groupBy("source", "task").agg(F.count("*").alias("n"))
     queued = place(queued, "task", [F.col("task")], F.col("n"), "before", ("source",))
     totals = queued.groupBy("source").agg(F.sum("n").alias("total"))
-    # The k-th of n slots is due at the time (k + 1/2) / n; due times are spread evenly.
-    due = (F.col("before") + F.col("slot") + 0.5) / F.col("total")
-    timed = (slots.join(queued.join(totals, "source").drop("n"), ["source", "task"])
-             .select("source", "task", "slot", "one", due.alias("due"), F.floor(due * n_parts).cast("int").alias("part")))
+    weight, end = F.col("total").cast("double"), 1.0
+    if targets:
+        known = F.create_map(*[F.lit(x) for source, share in targets.items() for x in (source, float(share))])
+        whole = totals.agg(F.sum("total")).first()[0] or 0
+        weight = F.coalesce(known[F.col("source")] * whole, weight)
+        end = totals.agg(F.max(F.col("total") / weight)).first()[0] or 1.0
+    # A queue of weight w owes its k-th slot at the time (k + 1/2) / w, whatever the others still hold.
+    due = (F.col("before") + F.col("slot") + 0.5) / F.col("weight")
+    timed = (slots.join(queued.join(totals.withColumn("weight", weight), "source").drop("n"), ["source", "task"])
+             .select("source", "task", "slot", "one", due.alias("due"), F.floor(due / end * n_parts).cast("int").alias("part")))
     return place(timed, "part", [F.col("due"), F.col("source"), F.col("task"), F.col("slot")], F.col("one"), "turn").select(
         "source", "task", "slot", "turn")
 
@@ -166,12 +173,18 @@ def pack_ends(ends: DataFrame, first: int) -> DataFrame:
     return lined.mapInArrow(cut, f"{PIECE}, sequence_id long, offset long")
 
 
-def pack(docs: DataFrame, vocabulary: str, id: str = "doc_id", text: str = "text", source: str = "source") -> DataFrame:
-    """One row per piece of a document with the sequence and offset that hold it."""
+def pack(docs: DataFrame, vocabulary: str, id: str = "doc_id", text: str = "text", source: str = "source",
+         targets: dict[str, float] | None = None) -> DataFrame:
+    """One row per piece of a document with the sequence and offset that hold it.
+
+    ``targets`` gives sources the share of tokens (above 0) that they shall have in each
+    window; the others share the rest by their sizes.  Rows with repeated or null ids are
+    packed each; their pieces carry the same id.
+    """
     queue = F.coalesce(docs[f"`{source}`"].cast("string"), F.lit(""))
     rows = docs.select(docs[f"`{id}`"].cast("long").alias("doc_id"), docs[f"`{text}`"].alias("text"), queue.alias("source"))
     pieces = stored(serve(rows, vocabulary), "packing-pieces")
-    turns = stored(order_slots(pieces, bt.buckets_of(docs.sparkSession)), "packing-turns")
+    turns = stored(order_slots(pieces, bt.buckets_of(docs.sparkSession), targets), "packing-turns")
     per_window = WINDOW // SLOT
     full = (pieces.where("ids is null").join(turns, ["source", "task", "slot"])
             .select(*[p.split()[0] for p in PIECE.split(", ")], F.floor(F.col("turn") / per_window).alias("sequence_id"),

@@ -117,6 +117,22 @@ def test_packing_puts_each_token_in_one_place(docs, texts):
     assert set(sizes[:-1]) <= {packing.WINDOW} and sizes[-1] <= packing.WINDOW
 
 
+def test_windows_hold_the_target_shares_until_a_source_ends(spark, tmp_path):
+    """Two made-up sources of equal size; one shall fill three quarters of every window."""
+    vocabulary = packing.read_vocabulary(os.path.join(VOCABULARY, "word_bpe_49k.json"))
+    path = str(tmp_path / "docs")
+    rows = [(i, f"{i} some plain words " * 60, "ab"[i % 2]) for i in range(240)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").repartition(3).write.parquet(path)
+    pieces = packing.pack(spark.read.parquet(path), vocabulary, targets={"a": 0.75, "b": 0.25}).collect()
+    share, last = collections.Counter(), max(r["sequence_id"] for r in pieces)
+    for r in pieces:
+        share[r["sequence_id"], "ab"[r["doc_id"] % 2]] += r["length"]
+    early, late = range(int(last * 0.6)), range(int(last * 0.7), int(last * 0.9))  # a ends after two thirds
+    assert all(abs(share[w, "a"] - 0.75 * packing.WINDOW) <= packing.SLOT for w in early)
+    assert all(share[w, "b"] == packing.WINDOW for w in late) and len(late) > 3
+    assert abs(sum(share[w, "a"] for w in early) - 0.75 * packing.WINDOW * len(early)) <= packing.SLOT
+
+
 def test_shards_are_even_and_keep_equal_texts_together(docs, texts):
     rows = sharding.assign_shards(docs, 8).collect()
     shards = collections.defaultdict(list)

@@ -24,6 +24,7 @@ from fraudlens.plans.common import stored
 from fraudlens.sources.tables import read_table
 from llm import bytestext as bt
 
+CHUNK_BYTES = 8 << 20  # text whose words are counted at once
 END = np.uint64(0x5851F42D4C957F2D)  # stands for the end token
 TEST, TUNE = 0, 1                    # parts of ten: never learned from; learned from, and used to set the weights
 EXTRA = 0.1                          # added to each count in the smoothed unigram
@@ -45,7 +46,7 @@ def tokens_of(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
     """Chunks that hold the tuning part alone (odd numbers) or the other rows (even)."""
-    for chunk, part in bt.chunks(batches):
+    for chunk, part in bt.chunks(batches, size=CHUNK_BYTES):
         tuning = pa.compute.equal(part.column("part"), TUNE)
         for odd, rows in enumerate((part.filter(pa.compute.invert(tuning)), part.filter(tuning))):
             if len(rows):

@@ -31,6 +31,7 @@ from llm.numbering import place
 WINDOW = 2048
 SLOT = 256
 END = 1  # id that closes each document
+CHUNK_BYTES = 8 << 20  # text that is tokenized at once
 KNOWN_WORDS = 600_000  # words whose ids a worker remembers, to save time only
 
 PIECE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
@@ -107,7 +108,7 @@ def serve(docs: DataFrame, vocabulary: str) -> DataFrame:
             columns = zip(*rows) if rows else [[]] * len(fields)
             return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], fields)
 
-        for chunk, part in bt.chunks(batches):
+        for chunk, part in bt.chunks(batches, size=CHUNK_BYTES):
             task, done = chunk >> 32, []
             ids, sizes = tokenize(part.column("text"), vocabulary)
             ends = np.cumsum(sizes)

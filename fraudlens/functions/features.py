@@ -21,7 +21,7 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def hour(time: Column | str, default: int = DEFAULT_HOUR) -> Column:
+def hour(time: Column | str, default: int | None = DEFAULT_HOUR) -> Column:
     """Hour of an ``H:M:S`` text with 1-2 digit fields in range; ``default`` otherwise."""
     t = _c(time)
     h = F.regexp_extract(t, TIME_PATTERN, 1).try_cast("int")
@@ -31,6 +31,13 @@ def hour(time: Column | str, default: int = DEFAULT_HOUR) -> Column:
     return F.when(valid, h).otherwise(F.lit(default)).cast("int")
 
 
+def second_of_day(time: Column | str) -> Column:
+    """Seconds since midnight of an ``H:M:S`` text in range, else null."""
+    t = _c(time)
+    minutes, seconds = (F.regexp_extract(t, TIME_PATTERN, k).try_cast("int") for k in (2, 3))
+    return hour(t, None) * 3600 + minutes * 60 + seconds
+
+
 def parse_date(date: Column | str) -> Column:
     """A ``yyyy-M-d`` text naming a real date as a DATE, else null."""
     d = _c(date)

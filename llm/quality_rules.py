@@ -2,7 +2,9 @@
 
 A null or empty text has no words and is rejected by the base rules.  All
 counts are taken over the whole text; only Spark SQL functions are used, so the
-measures, the ratios and the verdict are one projection without a shuffle.
+measures, the ratios and the verdict are one projection without a shuffle.  The
+stop-word rule judges only texts in a language that the word list covers, or whose
+language isn't given.
 """
 
 from __future__ import annotations
@@ -18,7 +20,8 @@ WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 5  # words in a window that counts as a repeat when found twice
 
-# Function words of English, German, French and Spanish.
+# Function words of these languages: English, German, French and Spanish.
+STOP_WORD_LANGUAGES = ["en", "de", "fr", "es"]
 STOP_WORDS = """
 a an and are as at be by for from in is it not of on or that the this to was which with
 als auf das dem den der die ein eine für im ist mit nicht und von zu
@@ -31,7 +34,7 @@ con de del el las los no para por se su una y
 THRESHOLDS = [
     ("word length", "word_chars", "n_words", 2.0, 20.0),
     ("symbol ratio", "n_symbols", "n_words", None, 0.1),
-    ("stop word ratio", "n_stop_words + 1", "n_words", 0.03, None),
+    ("stop word ratio", "n_stop_words + 1", "n_covered_words", 0.03, None),
     ("repeated line ratio", "n_dup_lines", "n_lines", None, 0.5),
 ]
 
@@ -63,8 +66,13 @@ def repeated_words(words: Column) -> Column:
     return F.when(F.size(words) > WINDOW, counted).otherwise(0)
 
 
-def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Add the counts that the rules read; ``docs`` keeps all of its columns under ``doc``."""
+def text_measures(docs: DataFrame, text: str = "text", lang: str = "lang") -> DataFrame:
+    """Add the counts that the rules read; ``docs`` keeps all of its columns under ``doc``.
+
+    ``lang`` may name a column of language codes such as ``en`` or ``pt-BR``.
+    """
+    code = F.lower(F.substring_index(F.col(f"doc.`{lang}`").cast("string"), "-", 1)) if lang in docs.columns else F.lit(None)
+    covered = F.coalesce(code.isin(STOP_WORD_LANGUAGES), F.lit(True))
     whole = F.coalesce(F.col(f"doc.`{text}`"), F.lit(""))
     kept = docs.select(F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("doc"))
     split = kept.select("doc", F.regexp_extract_all(whole, F.lit(WORD), F.lit(0)).alias("words"),
@@ -75,6 +83,7 @@ def text_measures(docs: DataFrame, text: str = "text") -> DataFrame:
         "n_symbols": F.char_length(F.regexp_replace(whole, f"[^{SYMBOLS}]+", "")),
         "n_lines": F.size("lines"),
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
+        "n_covered_words": F.when(covered, F.size("words")).otherwise(0),
         "n_stop_words": F.size(F.filter("words", lambda w: w.isin(STOP_WORDS))),
         "n_repeat_words": repeated_words(F.col("words")),
     }
@@ -107,6 +116,6 @@ def filter_quality(docs: DataFrame, text: str = "text", thresholds: list[tuple]
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quality measures and verdict of every document of the corpus."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     return judge_quality(docs).select("doc.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines",
                                       "n_repeat_words", "n_stop_words", "base_failed", "kept")

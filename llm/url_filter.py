@@ -14,10 +14,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fraudlens.sources.tables import read_table
+from llm.quality_rules import let
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 GRAM = 4        # characters of an n-gram
-BUCKETS = 1024  # hashed features
+BUCKETS = 4096  # hashed features
 
 # verdict, host, path: a rule fits its host and all subdomains if the path starts with its path.
 RULES = [
@@ -28,51 +29,26 @@ RULES = [
     ("block", "net", "/fr/"),
 ]
 
-# Made-up addresses, one list for pages that are worth reading and one for those that aren't.
-GOOD_URLS = """
-http://news.harbour.example.org/en/2024/election-results
-https://www.cityherald.example/politics/article-1204.html
-https://docs.toolkit.example.org/guide/install
-https://library.uni.example.edu/papers/1873
-https://blog.gardening.example.net/en/growing-tomatoes
-https://wiki.rivers.example.org/de/Donau
-https://museum.example.org/fr/collections/peinture
-https://www.cooking.example.com/recipes/lentil-soup?page=2
-https://science.example.edu/en/articles/black-holes
-http://history.example.org/es/siglo-xix.html
-https://forum.astronomy.example.net/de/thema/4411
-https://m.weather.example.net/en/5120
-https://www.health.example.gov/advice/sleep
-https://travel.example.org/en/98213?utm_source=feed
-https://journal.example.net/de/155230/
-https://stories.example.org/en/70021.html
-https://school.example.edu/maths/fractions
-https://blog.example.net/en/10442#top
-http://archive.example.org/fr/21877
-https://magazine.example.org/es/kultur/3391
+# Words of site names that are worth reading and of those that aren't, the source of the labelled addresses.
+GOOD_NAMES = """
+academy animals archive art astronomy atlas birds books bridge bulletin castle chemistry children chronicle cinema
+city climate coast college concert cooking council courier culture docs earth economy education energy family
+festival forest garden gazette geography grammar harbour health herald history hospital island journal kitchen
+language law letters library literature magazine market maths medicine mountain museum music nature news ocean
+opera orchard parish physics planet poetry politics railway recipes research review river school science society
+sport stories student teacher theatre times tribune university valley village weather wiki wildlife workshop
+bildung garten geschichte kultur nachrichten zeitung bibliothek cuisine jardin musique voyage ciencia cocina
+deporte historia noticias salud viajes
 """.split()
-BAD_URLS = """
-http://casino-bonus.example.biz/free-spins/win
-https://www.poker777.example.net/bet/now
-https://cheap-pills.example.biz/buy/viagra
-http://xxx-videos.example.net/porn/hot
-https://adult-cams.example.com/sex/live
-http://free-download.example.biz/crack/keygen.exe
-https://torrent-hub.example.net/warez/full-movie
-https://ads.tracker.example.com/click?id=99
-https://win-iphone.example.biz/prize/claim-now
-http://payday-loan.example.net/apply/fast-cash
-https://slots-jackpot.example.com/casino/bonus
-https://bet365win.example.biz/poker/free-bet
-http://hot-singles.example.net/adult/dating
-https://replica-watches.example.biz/buy/cheap
-https://crypto-doubler.example.net/invest/fast-cash
-http://porn-tube.example.biz/xxx/videos
-https://keygen-crack.example.net/download/serial
-https://pharmacy-pills.example.com/buy/cheap-viagra
-https://click-ads.example.biz/popup/prize
-http://jackpot-slots.example.net/casino/spins
+BAD_NAMES = """
+ads adserver adult bet betting bonus cams casino cheap-pills click clickbait coupons crack cracked crypto-doubler
+dating doorway escort fast-cash free-download free-spins gambling giveaway hot-singles jackpot keygen linkfarm
+lottery malware miracle-diet nude payday-loan phishing pills poker popup porn prize replica seo-links serials sex
+slots spam spyware torrent tracker tracking viagra warez webcam winner xxx
 """.split()
+PREFIXES = ["", "www.", "m.", "blog.", "old.", "my."]
+ENDINGS = ["com", "org", "net", "info", "biz", "edu", "io"]
+PATHS = ["/en/{n}", "/de/{n}.html", "/", "/fr/{n}/", "/{name}/{n}", "/es/{n}?page=2", "/index.php", "/{n}#top", "/{name}", "", "/a/{name}.html"]
 
 
 def lower_ascii(text: Column) -> Column:
@@ -91,7 +67,7 @@ def path_of(url: Column) -> Column:
 
 def rule_of(host: Column, path: Column, rules: list[tuple] = RULES) -> Column:
     """The longest fitting rule as (rule, verdict), else null."""
-    found = F.lit(None)
+    found = F.lit(None).cast("struct<rule:string,verdict:string>")
     for verdict, domain, start in sorted(rules, key=lambda r: len(r[1] + r[2])):
         fits = ((host == domain) | host.endswith("." + domain)) & path.startswith(start)
         found = F.when(fits, F.struct(F.lit(domain + start).alias("rule"), F.lit(verdict).alias("verdict"))).otherwise(found)
@@ -106,19 +82,32 @@ def features(host: Column, path: Column) -> Column:
     return F.array_distinct(grams)
 
 
+def made_up_urls(names: list[str]) -> list[str]:
+    """Four addresses for each name: two sites of its own and two shared with names after it.
+    Prefixes, endings and paths take turns, so that they say nothing about the names."""
+    urls = []
+    for i, name in enumerate(names):
+        for k, site in enumerate([name, f"{name}{i % 10}", f"{name}-{names[(i + 1) % len(names)]}",
+                                  f"{names[(i + 7) % len(names)]}{name}"]):
+            n = 4 * i + k
+            path = PATHS[n % len(PATHS)].format(n=37 * n + 11, name=names[(i + 5) % len(names)])
+            urls.append(f"http://{PREFIXES[(i + k) % len(PREFIXES)]}{site}.example.{ENDINGS[n % len(ENDINGS)]}{path}")
+    return urls
+
+
 def labelled_urls(spark: SparkSession) -> DataFrame:
     """The small labelled URL table: url, and 1.0 for one to block."""
-    rows = [(u, 0.0) for u in GOOD_URLS] + [(u, 1.0) for u in BAD_URLS]
+    rows = [(u, 0.0) for u in made_up_urls(GOOD_NAMES)] + [(u, 1.0) for u in made_up_urls(BAD_NAMES)]
     return spark.createDataFrame(rows, "url string, label double")
 
 
 def fit_url_model(labelled: DataFrame) -> tuple[float, list[float]]:
     """Intercept and bucket weights fitted on (url, label); the table must be small."""
     grams = labelled.select("label", features(host_of(F.col("url")), path_of(F.col("url"))).alias("grams"))
-    dense = F.transform(F.sequence(F.lit(0), F.lit(BUCKETS - 1)),
-                        lambda b: F.array_contains("grams", b).cast("double"))
+    buckets = F.sequence(F.lit(0), F.lit(BUCKETS - 1))
+    dense = let(F.col("grams"), lambda found: F.transform(buckets, lambda b: F.array_contains(found, b).cast("double")))
     rows = grams.select("label", array_to_vector(dense).alias("features")).coalesce(1)
-    model = LogisticRegression(regParam=0.01, maxIter=25, standardization=False).fit(rows)
+    model = LogisticRegression(regParam=0.001, maxIter=50, standardization=False).fit(rows)
     return float(model.intercept), [float(w) for w in model.coefficients]
 
 

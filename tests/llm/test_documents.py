@@ -62,6 +62,18 @@ def test_quality_counts_match_a_plain_count(docs, texts):
         assert not (row["base_failed"] and row["kept"])
 
 
+def test_stop_words_judge_only_the_languages_of_the_list(spark):
+    """Made-up Italian prose passes as Italian and fails as English; English prose passes as either."""
+    italian = "Ieri mattina siamo andati tutti insieme al mercato vecchio; dopo pranzo nostro zio raccontava storie molto belle " \
+              "sugli antichi pescatori della costa, mentre fuori pioveva forte senza sosta sino verso mezzanotte, quando finalmente " \
+              "tornarono anche gli altri ragazzi bagnati ma felici, portando pane fresco, olive nere, formaggio, vino rosso"
+    english = "The boats of the harbour come back in the evening and the men carry the fish to the old market"
+    rows = [(italian, "it"), (italian, "it-CH"), (italian, "en"), (english, "en"), (english, None), (english, "it")]
+    table = spark.createDataFrame(rows, "text string, lang string")
+    assert [r["kept"] for r in quality_rules.judge_quality(table).collect()] == [True, True, False, True, True, True]
+    assert not quality_rules.judge_quality(table.drop("lang")).first()["kept"]
+
+
 def test_byte_bpe_equals_the_library_and_decodes_to_the_text(docs, texts):
     ranks = byte_bpe.read_ranks(os.path.join(VOCABULARY, "byte_bpe_50k.tiktoken"))
     found = {r["doc_id"]: r for r in byte_bpe.decode(byte_bpe.encode(docs, ranks), ranks).collect()}

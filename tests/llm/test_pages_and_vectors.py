@@ -53,12 +53,23 @@ def test_url_rules_and_model(spark):
         assert (r["host"], r["path"], r["rule"]) == (host, path, rule) and r["verdict"] in ((verdict,) if verdict else ("allow", "block"))
 
 
-def test_url_model_on_held_out_addresses(spark):
-    urls = url_filter.labelled_urls(spark).withColumn("held_out", F.xxhash64("url") % 4 == 0)
+def test_url_model_on_held_out_hosts(spark):
+    """No address of a host that is judged here was learned from."""
+    urls = url_filter.labelled_urls(spark).withColumn("held_out", F.xxhash64(url_filter.host_of(F.col("url"))) % 4 == 0)
     model = url_filter.fit_url_model(urls.where("not held_out"))
     score = url_filter.block_score(url_filter.host_of(F.col("url")), url_filter.path_of(F.col("url")), model)
-    right = urls.where("held_out").select(((score > 0) == (F.col("label") == 1)).cast("int").alias("right"))
-    assert right.agg(F.avg("right")).first()[0] >= 0.7
+    right = ((score > 0) == (F.col("label") == 1)).cast("int")
+    judged = dict(urls.where("held_out").groupBy("label").agg(F.avg(right)).collect())
+    assert judged[0.0] >= 0.95 and judged[1.0] >= 0.7, judged
+
+
+def test_url_model_allows_unknown_names(spark):
+    """Made-up names without any meaning, beside sites that only sell or track."""
+    model = url_filter.fit_url_model(url_filter.labelled_urls(spark))
+    urls = [f"https://{name}.example.org/en/{k}" for k, name in enumerate(["lorvane", "www.mistelau", "tarkopin", "m.quendril"])]
+    urls += ["http://spam-pages.example.org/en/5", "https://www.casino-king.example.net/de/77.html", "http://best-porn.example.com/"]
+    rows = url_filter.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), model, rules=[]).collect()
+    assert [r["verdict"] for r in rows] == ["allow"] * 4 + ["block"] * 3
 
 
 @pytest.mark.parametrize("size", [0, 400])

@@ -83,13 +83,13 @@ def features(host: Column, path: Column) -> Column:
 
 
 def made_up_urls(names: list[str]) -> list[str]:
-    """Four addresses for each name: two sites of its own and two shared with names after it.
+    """Six addresses for each name: two sites of its own and four shared with names after it.
     Prefixes, endings and paths take turns, so that they say nothing about the names."""
     urls = []
     for i, name in enumerate(names):
-        for k, site in enumerate([name, f"{name}{i % 10}", f"{name}-{names[(i + 1) % len(names)]}",
-                                  f"{names[(i + 7) % len(names)]}{name}"]):
-            n = 4 * i + k
+        near, far, last = (names[(i + step) % len(names)] for step in (1, 7, 12))
+        for k, site in enumerate([name, f"{name}{i % 10}", f"{name}-{near}", f"{far}{name}", f"{last}-{name}", f"{name}{last}"]):
+            n = 6 * i + k
             path = PATHS[n % len(PATHS)].format(n=37 * n + 11, name=names[(i + 5) % len(names)])
             urls.append(f"http://{PREFIXES[(i + k) % len(PREFIXES)]}{site}.example.{ENDINGS[n % len(ENDINGS)]}{path}")
     return urls

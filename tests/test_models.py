@@ -173,6 +173,26 @@ def test_reloaded_bundle_scores_identically(spark, sf001, fraud_bundle):
     assert again.resolve("random forest") == models.best
 
 
+def test_the_forest_scores_many_rows_as_mllib_does(spark, fraud_bundle):
+    """Rows on a threshold, without a value and of any order; no row passes through MLlib's tree objects."""
+    from pyspark.ml.functions import vector_to_array
+    from fraudlens.operators.classification import FOREST, forest_nodes
+    models, out = fraud_bundle
+    rows = spark.read.parquet(f"{out}/matrix/features").limit(2000)
+    nodes = forest_nodes(spark, f"{out}/random_forest")
+    split = nodes[nodes["feature"] == models.features.index("amount")].iloc[0]
+    edge = float(np.nextafter(split["threshold"], -np.inf))
+    rows = rows.unionByName(rows.limit(200).withColumn("amount", F.lit(edge)))
+    rows = rows.unionByName(rows.limit(200).withColumn("amount", F.lit(None).cast("double")))
+    scored = models.score(rows, FOREST)
+    assert "RandomForest" not in scored._jdf.queryExecution().toString() and "ArrowEvalPython" in scored._jdf.queryExecution().toString()
+    probs = vector_to_array("probability")
+    both = models.models[FOREST].transform(models.prepare(scored, FOREST)).select(
+        "fraud_probability", "model_fraud", probs[1].alias("p"), (probs[1] > probs[0]).alias("call")).collect()
+    assert len(both) == 2400 and len({r["p"] for r in both}) > 100
+    assert all(r["fraud_probability"] == r["p"] and r["model_fraud"] == r["call"] for r in both)
+
+
 def test_training_is_bounded_and_a_single_model_reloads(spark, sf0001, tmp_path):
     from fraudlens.operators.classification import TREE, FraudModels
     from fraudlens.plans.fraud import train_fraud

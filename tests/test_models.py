@@ -193,6 +193,15 @@ def test_the_forest_scores_many_rows_as_mllib_does(spark, fraud_bundle):
     assert all(r["fraud_probability"] == r["p"] and r["model_fraud"] == r["call"] for r in both)
 
 
+def test_fits_read_a_small_table_however_large_the_split_is(spark):
+    from fraudlens.plans.fraud import training_sample
+    rows = spark.range(0, 20_000, 1, 60).select(F.col("id").cast("string").alias("transaction_id"),
+                                                (F.col("id") % 2).cast("int").alias("is_fraud"))
+    sample = training_sample(rows, 1_000)
+    assert 800 < sample.count() < 1_200 and len(sample.inputFiles()) > 0
+    assert sample.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism
+
+
 def test_training_is_bounded_and_a_single_model_reloads(spark, sf0001, tmp_path):
     from fraudlens.operators.classification import TREE, FraudModels
     from fraudlens.plans.fraud import train_fraud

@@ -46,14 +46,23 @@ def _totals_before(spark: SparkSession, home: str, batch: int | None = None) ->
     return stored.where(F.col("batch") == newest).drop("batch")
 
 
+def totals_after(before: DataFrame, changes: DataFrame) -> DataFrame:
+    """The earlier totals with the changes added, in one partition.
+
+    They are added up before they are brought together: one task that adds up all
+    partitions of the stream needs the memory of as many hash tables.
+    """
+    totals = before.unionByName(trend_totals(changes)).groupBy("granularity", "period").agg(
+        *[F.sum(c).cast(WIDE if c == "cents" else "long").alias(c) for c in TOTALS])
+    return totals.where("total_transactions > 0").repartition(1)
+
+
 def add_changes(home: str):
     """A sink that stores the totals after each micro-batch in one file of its own.  A
     repeated batch starts from the same earlier totals, so it counts nothing twice."""
     def add(changes: DataFrame, batch: int) -> None:
         before = _totals_before(changes.sparkSession, home, batch)
-        both = before.unionByName(trend_totals(changes))
-        totals = both.groupBy("granularity", "period").agg(*[F.sum(c).cast(WIDE if c == "cents" else "long").alias(c) for c in TOTALS])
-        totals.where("total_transactions > 0").coalesce(1).write.mode("overwrite").parquet(f"{home}/batch={batch}")
+        totals_after(before, changes).write.mode("overwrite").parquet(f"{home}/batch={batch}")
 
     return add
 

@@ -1,6 +1,7 @@
 """Live trends against the batch report, on made-up rows that repeat and replace earlier ones."""
 
 import random
+from decimal import Decimal
 
 import pytest
 
@@ -54,3 +55,13 @@ def test_the_order_is_that_of_deduplication(spark):
         some = spark.createDataFrame(rng.sample(rows, 8), TRANSACTION_SCHEMA)
         smallest = min((r["row"] for r in some.select(packed().alias("row")).collect()), key=dedup_order)
         assert deduplicate(some).select(packed().alias("row")).first()["row"] == smallest
+
+
+def test_totals_are_added_up_before_one_task_gets_them(spark):
+    row = '{"transaction_date": "2025-03-01", "amount": 2.5, "is_fraud": 1}'
+    changes = spark.createDataFrame([(row, 1)] * 3 + [(row, -1)], "row string, sign int")
+    before = spark.createDataFrame([("month", "2025-03", 1, 1, Decimal(100), 0)], live.TREND_SCHEMA)
+    totals = live.totals_after(before, changes)
+    assert {tuple(r) for r in totals.collect()} == {("month", "2025-03", 3, 3, 600, 2), ("day", "2025-03-01", 2, 2, 500, 2)}
+    plan = totals._jdf.queryExecution().executedPlan().toString()
+    assert "Coalesce" not in plan and "Exchange SinglePartition" in plan

@@ -227,3 +227,21 @@ def test_segment_report_names_every_cluster_once(spark, sf0001):
     assert sorted(r["segment"] for r in rows) == sorted([SEGMENT_VIP, SEGMENT_RISK, SEGMENT_BALANCE, SEGMENT_STANDARD])
     assert sum(r["count"] for r in rows) == read_profiles(spark, sf0001).count()
     assert all(r["total_customers"] == rows[0]["total_customers"] for r in rows)
+
+
+def test_anomaly_scores_follow_the_trees_and_are_computed_once(spark):
+    df = _cloud(spark, 200, 3)
+    model = iso.fit_forest(df, StandardScaler({f: (0.0, 1.0) for f in ANOMALY_FEATURES}), trees=10, max_samples=64, seed=3)
+    trees = [tree.set_index("node") for _, tree in model.nodes.groupby("tree")]
+
+    def path(row, tree):
+        node = tree.loc[0]
+        while node["feature"] >= 0:
+            node = tree.loc[node["left" if row[ANOMALY_FEATURES[int(node["feature"])]] < node["threshold"] else "right"]]
+        return node["value"]
+    found = {r["transaction_id"]: r["raw"] for r in model.raw_scores(df, ["transaction_id"]).collect()}
+    for row in df.limit(20).collect():
+        mean = np.mean([path(row, tree) for tree in trees])
+        assert found[row["transaction_id"]] == pytest.approx(-2 ** (-mean / iso.average_path([64])[0]))
+    low = iso.flag(model.raw_scores(df, ["transaction_id"]), -0.5).where("anomaly_label = -1")
+    assert low._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1

@@ -79,3 +79,11 @@ def test_percent_text(spark):
     df = spark.createDataFrame([(0.125,), (1.0,), (0.0,), (1 / 3,), (0.5,)], "p double")
     got = [r[0] for r in df.select(percent_text(F.col("p"))).collect()]
     assert got == ["12.5%", "100.0%", "0.0%", "33.33%", "50.0%"]
+
+
+def test_a_date_is_parsed_once_for_all_features(spark):
+    df = spark.createDataFrame([("2025-03-01", "04:05:06", 1.0, 2.0, 1.0)],
+                               "transaction_date string, transaction_time string, amount double, balance_before double, balance_after double")
+    out = fx.with_transaction_features(df)
+    assert out.select("hour", "day_of_week", "day_of_month", "is_unusual_time").first() == (4, 5, 1, 1)
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("yyyy-M-d") == 1

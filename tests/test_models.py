@@ -245,3 +245,17 @@ def test_anomaly_scores_follow_the_trees_and_are_computed_once(spark):
         assert found[row["transaction_id"]] == pytest.approx(-2 ** (-mean / iso.average_path([64])[0]))
     low = iso.flag(model.raw_scores(df, ["transaction_id"]), -0.5).where("anomaly_label = -1")
     assert low._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
+def test_all_models_score_the_held_out_rows_in_one_pass(spark, fraud_bundle):
+    from fraudlens.operators.classification import evaluate
+    models, out = fraud_bundle
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("int")
+    def read(label):
+        seen.add(1)
+        return label
+    rows = spark.read.parquet(f"{out}/matrix/features")
+    found = evaluate(models, rows, rows.withColumn("is_fraud", read("is_fraud")))
+    assert [r["test_rows"] for r in found] == [rows.count()] * 3 and seen.value == rows.count()

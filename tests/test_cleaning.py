@@ -39,3 +39,12 @@ def test_quality_counts_small(spark):
     assert got["conflicting_ids"] == 1
     assert got["null:transaction_id"] == 2
     assert got["null:amount"] == 0
+
+
+def test_dedup_sorts_rows_only_after_the_shuffle(spark):
+    """A task may read millions of rows of a file: sorting them there would spill most of them to disk."""
+    rows = [_row(None, float(i)) for i in range(50, 0, -1)] + [_row("A", 2.0), _row("A", 1.0)]
+    clean = deduplicate(spark.createDataFrame(rows, TRANSACTION_SCHEMA).repartition(5))
+    assert {(r["transaction_id"], r["amount"]) for r in clean.collect()} == {(None, 1.0), ("A", 1.0)}
+    steps = [line.strip(" :+-*()0123456789") for line in clean._jdf.queryExecution().sparkPlan().toString().splitlines()]
+    assert not any(step.startswith("WindowGroupLimit") for step in steps)

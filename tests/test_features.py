@@ -87,3 +87,12 @@ def test_a_date_is_parsed_once_for_all_features(spark):
     out = fx.with_transaction_features(df)
     assert out.select("hour", "day_of_week", "day_of_month", "is_unusual_time").first() == (4, 5, 1, 1)
     assert out._jdf.queryExecution().optimizedPlan().toString().count("yyyy-M-d") == 1
+
+
+def test_a_time_is_matched_once_for_its_hour(spark):
+    """Every row passes here for each report and model: four matches took most of the time of its features."""
+    rows = spark.createDataFrame([("9:05:7",), ("24:00:00",), ("23:59:60",)], "t string")
+    hours = rows.select(fx.hour("t", None).alias("hour"))
+    assert [r["hour"] for r in hours.collect()] == [9, None, None]
+    plan = hours._jdf.queryExecution().analyzed().toString().lower()
+    assert plan.count("rlike") == 1 and "regexp_extract" not in plan

@@ -38,9 +38,10 @@ def count_risks(clean: DataFrame, models: clf.FraudModels, forest: iso.Isolation
         F.count_if(risk_level(F.col("fraud_probability")) == "High").alias("high_risk_count"))
 
 
-def customer_risk_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_risk_report(spark: SparkSession, data_dir: str, clean: DataFrame | None = None) -> DataFrame:
     """Segment, frauds, anomalies and high-risk transactions of every customer, from saved models."""
-    risks = count_risks(clean_transactions(spark, data_dir), fraud_models(spark, data_dir), anomaly_model(spark, data_dir))
+    clean = clean_transactions(spark, data_dir, clean)
+    risks = count_risks(clean, fraud_models(spark, data_dir), anomaly_model(spark, data_dir))
     segments = own_customer_segments(spark, data_dir).withColumnRenamed("customer_id", "_customer")
     return risks.join(segments, F.col("customer_id").eqNullSafe(F.col("_customer")), "left").select(
         "customer_id", "segment", "transaction_count", "total_transaction_amount", "fraud_count", "anomaly_count", "high_risk_count")

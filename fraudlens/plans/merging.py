@@ -50,6 +50,10 @@ def _merge(spark: SparkSession, home: str, rows: DataFrame, now: Version) -> Dat
     new = stored(deduplicate(rows.select(*TRANSACTION_COLUMNS)).withColumn("bucket", bucket_of(now)), "new-transactions")
     touched = {r["bucket"] for r in new.select("bucket").distinct().collect()}  # at most one row for each bucket
     new = new.drop("bucket")
+    if not touched & now.folders.keys():  # no old rows to compare with
+        if not touched and now.reports:
+            return read_version(spark, home, now)
+        return _publish_rows(spark, home, now, new, touched, set())
     old = stored(_with_ids_of(read_version(spark, home, now, touched), new, "left_semi"), "same-ids")
     # Of equal rows the old one stays, as "is_new" is the last column compared.
     both = old.withColumn("is_new", F.lit(0)).unionByName(new.withColumn("is_new", F.lit(1)))
@@ -62,11 +66,17 @@ def _merge(spark: SparkSession, home: str, rows: DataFrame, now: Version) -> Dat
     rewritten = {r["bucket"] for r in replaced.select(bucket_of(now).alias("bucket")).distinct().collect()}
     rewritten |= {b for b in gaining if len(now.folders.get(b, [])) >= MAX_FOLDERS}
     kept = _with_ids_of(read_version(spark, home, now, rewritten), replaced, "left_anti")
+    return _publish_rows(spark, home, now, added.unionByName(kept), gaining, rewritten)
 
+
+def _publish_rows(spark: SparkSession, home: str, now: Version, rows: DataFrame, gaining: set[int],
+                  rewritten: set[int]) -> DataFrame:
+    """Write ``rows`` and the reports of the next version and make it current.  The buckets ``gaining``
+    get them beside their old rows, those ``rewritten`` in place of them."""
     run = uuid.uuid4().hex[:12]
     folders = {b: [] if b in rewritten else list(own) for b, own in now.folders.items()}
     if gaining:
-        write_rows(added.unionByName(kept), home, now, f"data/{run}")
+        write_rows(rows, home, now, f"data/{run}")
         for bucket in gaining | rewritten:
             folders.setdefault(bucket, []).append(f"data/{run}")
     merged = Version(now.number + 1, now.buckets, f"reports/{run}", folders)

@@ -84,3 +84,11 @@ def test_exports_merge_into_the_feed(spark, odd_dir):
     feed = jobs.read_transactions(spark, odd_dir)
     export = jobs.ingest_csv_export(spark, odd_dir).select(*feed.columns)
     assert counted(merged) == counted(deduplicate(feed.unionByName(export)))
+
+
+def test_a_new_table_is_deduplicated_once(spark, tmp_path, monkeypatch):
+    calls = []
+    monkeypatch.setattr(merging, "deduplicate", lambda rows: calls.append(1) or deduplicate(rows))
+    rows = table(spark, made_up_rows(8))
+    assert counted(merging.replace_table(spark, str(tmp_path), rows, buckets=4)) == counted(deduplicate(rows))
+    assert len(calls) == 1
